@@ -1,0 +1,40 @@
+"""Every web-log report equals its plain-SQL statement, on clean and odd tables."""
+
+import os
+
+import pytest
+
+from rawreport.plans import log_queries as q
+from rawreport.plans import weblog_sql as sql
+from tests.helpers import assert_same_rows
+
+CASES = [
+    (q.log_parse_ips, sql.PARSED_IP_LINES_SQL),
+    (q.log_parse_lines, sql.PARSED_LOG_LINES_SQL),
+    (q.log_detail, sql.ENRICHED_LOG_SQL),
+    (q.log_distinct_visitors, sql.DISTINCT_VISITORS_SQL),
+    (q.log_browser_usage, sql.BROWSER_USAGE_SQL),
+    (q.log_browser_rank, sql.BROWSER_RANK_SQL),
+    (q.log_top_browser, sql.TOP_BROWSER_SQL),
+    (q.log_browser_share_by_region, sql.BROWSER_SHARE_SQL),
+    (q.log_top_browser_for_days, sql.TOP_BROWSER_FOR_DAYS_SQL),
+    (q.log_top_browser_daily, sql.TOP_BROWSER_DAILY_SQL),
+    (q.log_daily_hits_by_region, sql.DAILY_HITS_SQL),
+    (q.log_daily_visitors_by_region, sql.DAILY_VISITORS_SQL),
+    (q.log_top_links_by_region, sql.TOP_LINKS_SQL),
+    (q.log_top_ips, sql.TOP_IPS_SQL),
+    (q.log_invalid_timestamps, sql.INVALID_TIMESTAMPS_SQL),
+    (q.log_unmatched_ips, sql.UNMATCHED_IPS_SQL),
+    (q.log_ip_region_dim, sql.IP_REGION_DIM_SQL),
+    (q.log_conflicting_ips, sql.CONFLICTING_IPS_SQL),
+    (q.log_duplicate_lines, sql.DUPLICATE_LINES_SQL),
+    (q.log_overlong_values, sql.OVERLONG_VALUES_SQL),
+    (q.log_match_summary, sql.MATCH_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("run,statement", CASES, ids=[c[0].__name__ for c in CASES])
+def test_log_query_matches_sql(spark, data_root, folder, run, statement):
+    data_dir = os.path.join(data_root, folder)
+    assert_same_rows(run(spark, data_dir), statement, data_dir)
