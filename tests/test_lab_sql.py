@@ -1,0 +1,44 @@
+"""Every laboratory report equals its plain-SQL statement, on clean and odd tables."""
+
+import os
+
+import pytest
+
+from rawreport.plans import lab_queries as q
+from rawreport.plans import lab_sql as sql
+from tests.helpers import assert_same_rows
+
+CASES = [
+    (q.lab_conform, sql.CONFORMED_RESULTS_SQL),
+    (q.lab_normalize_strict, sql.NORMALIZED_STRICT_SQL),
+    (q.lab_classify_strict, sql.CLASSIFIED_STRICT_SQL),
+    (q.lab_invalid_results, sql.INVALID_RESULTS_SQL),
+    (q.lab_validate_strict, sql.STRICT_GATE_SQL),
+    (q.lab_summary_strict, sql.SUMMARY_STRICT_SQL),
+    (q.lab_report_strict, sql.REPORT_STRICT_SQL),
+    (q.lab_min_tests, sql.MIN_TESTS_SQL),
+    (q.lab_normalize_lenient, sql.NORMALIZED_LENIENT_SQL),
+    (q.lab_catalogue_first_match, sql.CATALOGUE_FIRST_MATCH_SQL),
+    (q.lab_classify_lenient, sql.CLASSIFIED_LENIENT_SQL),
+    (q.lab_summary_lenient, sql.SUMMARY_LENIENT_SQL),
+    (q.lab_flag_abnormal, sql.FLAGGED_LENIENT_SQL),
+    (q.lab_report_lenient, sql.REPORT_LENIENT_SQL),
+    (q.lab_unknown_numeric_tests, sql.UNKNOWN_NUMERIC_TESTS_SQL),
+    (q.lab_unknown_tests, sql.UNKNOWN_TESTS_SQL),
+    (q.lab_missing_contacts, sql.MISSING_CONTACTS_SQL),
+    (q.lab_duplicate_contacts, sql.DUPLICATE_CONTACTS_SQL),
+    (q.lab_duplicate_results, sql.DUPLICATE_RESULTS_SQL),
+    (q.lab_verdict_counts_by_test, sql.VERDICT_COUNTS_SQL),
+    (q.lab_abnormal_rate_by_test, sql.ABNORMAL_RATE_SQL),
+    (q.lab_catalogue_problems, sql.CATALOGUE_PROBLEMS_SQL),
+    (q.lab_patient_abnormal_panel, sql.PATIENT_ABNORMAL_PANEL_SQL),
+    (q.lab_profiles_side_by_side, sql.PROFILES_SIDE_BY_SIDE_SQL),
+    (q.lab_profile_diff, sql.PROFILE_DIFF_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("run,statement", CASES, ids=[c[0].__name__ for c in CASES])
+def test_lab_query_matches_sql(spark, data_root, folder, run, statement):
+    data_dir = os.path.join(data_root, folder)
+    assert_same_rows(run(spark, data_dir), statement, data_dir)
