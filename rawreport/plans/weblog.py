@@ -399,15 +399,15 @@ def detail_violations(log_raw: DataFrame, ip_raw: DataFrame) -> DataFrame:
     """
     lines = log_raw.where(F.col("data").isNotNull()).select(
         field("data", 1).alias("ip"),
-        ~is_ts14(field("data", 4)).alias("bad"),
+        (~is_ts14(field("data", 4))).alias("bad"),
         (char_count(field("data", 5)) > DETAIL_WIDTHS["link"]).alias("ll"),
         (char_count(field("data", 8)) > DETAIL_WIDTHS["user_agent"]).alias("lu"),
     )
     per_ip = lines.groupBy("ip").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count(F.when("bad", 1)).alias("n_bad"),
-        F.count(F.when("ll", 1)).alias("n_ll"),
-        F.count(F.when("lu", 1)).alias("n_lu"),
+        F.count(F.when(F.col("bad"), 1)).alias("n_bad"),
+        F.count(F.when(F.col("ll"), 1)).alias("n_ll"),
+        F.count(F.when(F.col("lu"), 1)).alias("n_lu"),
     )
     known = lookup_lines(ip_raw).groupBy("ip").agg(
         F.count(F.lit(1)).alias("k"),

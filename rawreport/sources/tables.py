@@ -42,7 +42,7 @@ def scratch_root(spark: SparkSession) -> str:
     made and set as the checkpoint folder, so ``DataFrame.checkpoint`` works too.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
@@ -55,6 +55,20 @@ def scratch_root(spark: SparkSession) -> str:
     return folder
 
 
+def local_path(uri: str) -> str:
+    """POSIX path of a ``file:`` URI or plain path, for code that writes files itself.
+
+    Such code needs a folder that every executor sees under the same path (a shared
+    mount on a cluster); other schemes are refused.
+    """
+    if uri.startswith("file:"):
+        rest = uri[len("file:"):]
+        return "/" + rest.lstrip("/")
+    if re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*://", uri):
+        raise ValueError(f"{uri} is not a filesystem path visible to executors")
+    return uri
+
+
 def fresh_database(spark: SparkSession, prefix: str) -> str:
     """Create a new, empty database under the scratch root and return its name."""
     name = re.sub(r"[^a-z0-9_]", "_", f"{prefix}_{uuid.uuid4().hex[:10]}".lower())
