@@ -10,7 +10,7 @@ from rawreport.functions.text import (
     starts_with_any,
     to_number,
 )
-from rawreport.functions.timestamps import TS14_FORMAT, is_ts14, parse_ts14
+from rawreport.functions.timestamps import TS14_FORMAT, instant_to_wall_clock, is_ts14, parse_ts14, ts14_instant
 
 __all__ = [
     "NUMBER_REGEX",
@@ -20,8 +20,10 @@ __all__ = [
     "field",
     "field_count",
     "is_number",
+    "instant_to_wall_clock",
     "is_ts14",
     "parse_ts14",
     "starts_with_any",
     "to_number",
+    "ts14_instant",
 ]

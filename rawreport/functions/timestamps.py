@@ -36,3 +36,27 @@ def parse_ts14(text: Column) -> Column:
 def is_ts14(text: Column) -> Column:
     """True when ``text`` is a valid 14-digit request time (False for NULL)."""
     return F.coalesce(parse_ts14(text).isNotNull(), F.lit(False))
+
+
+def ts14_instant(text: Column) -> Column:
+    """The valid request time as a ``TIMESTAMP`` instant, reading the digits as UTC.
+
+    Streaming watermarks need a ``TIMESTAMP`` event-time column; building it from the
+    same fields in UTC keeps every hour boundary equal to the wall-clock hour of the
+    digits, with no daylight-saving gaps.
+    """
+    instant = F.try_make_timestamp(
+        _part(text, 1, 4),
+        _part(text, 5, 2),
+        _part(text, 7, 2),
+        _part(text, 9, 2),
+        _part(text, 11, 2),
+        _part(text, 13, 2),
+        F.lit("UTC"),
+    )
+    return F.when(parse_ts14(text).isNotNull(), instant)
+
+
+def instant_to_wall_clock(ts: Column) -> Column:
+    """``TIMESTAMP_NTZ`` wall clock in UTC of a ``TIMESTAMP`` instant."""
+    return F.timestamp_add("SECOND", F.unix_seconds(ts), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))

@@ -5,6 +5,8 @@ from rawreport.sources.tables import (
     check_widths,
     create_if_missing,
     fresh_database,
+    local_path,
+    read_line_folders,
     read_lines,
     read_table,
     replace,
@@ -18,6 +20,8 @@ __all__ = [
     "check_widths",
     "create_if_missing",
     "fresh_database",
+    "local_path",
+    "read_line_folders",
     "read_lines",
     "read_table",
     "replace",

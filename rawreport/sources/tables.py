@@ -128,3 +128,12 @@ def write_partitioned(df: DataFrame, table: str, column: str) -> None:
         .partitionBy(column)
         .saveAsTable(table)
     )
+
+
+def read_line_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """``[source_table, data]``: the lines of every text file of each named folder."""
+    frames = [read_lines(spark, path).select(F.lit(name).alias("source_table"), "data") for name, path in folders.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
