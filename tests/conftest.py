@@ -25,6 +25,7 @@ def spark():
         .appName("rawreport-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoints)
         .config("spark.sql.warehouse.dir", os.path.join(checkpoints, "warehouse"))
