@@ -17,11 +17,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rawreport.functions import browser_token, char_count, field, field_count, is_ts14, parse_ts14
-from rawreport.operators import top_per_group, top_with_ties
+from rawreport.operators import bounded_broadcast, copies_of, top_per_group, top_with_ties
 
 # Column widths of the stored log tables, in characters.
 DETAIL_WIDTHS = {"link": 50, "user_agent": 200, "region": 30}
@@ -152,8 +152,6 @@ def top_browsers(usage: DataFrame, keep_count: bool = False) -> DataFrame:
 
 def browser_share(usage: DataFrame) -> DataFrame:
     """Usage rows with ``share`` = use_count / region total."""
-    from pyspark.sql import Window
-
     total = F.sum("use_count").over(Window.partitionBy("region"))
     return usage.withColumn("share", F.col("use_count") / total)
 
@@ -197,8 +195,6 @@ def approx_browser_usage(
     when it is proven small (else a shuffle join), and each map task then builds one
     sketch per (region, browser); only sketches are shuffled.
     """
-    from rawreport.operators import bounded_broadcast
-
     dim = bounded_broadcast(ip_dimension(ip_raw).select("ip", "region"), dim_max_rows)
     lines = log_raw.select(
         field("data", 1).alias("ip"), browser_token(field("data", 8)).alias("browser")
@@ -309,8 +305,6 @@ def conflicting_ips(ip_raw: DataFrame) -> DataFrame:
 
 def duplicate_lines(log_raw: DataFrame) -> DataFrame:
     """``[data, copies]``: non-NULL lines occurring more than once."""
-    from rawreport.operators import copies_of
-
     return copies_of(log_raw.where(F.col("data").isNotNull()), ["data"])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rawreport.operators import GateError
 from rawreport.plans import lab, lab_jobs, log_jobs, weblog
 from rawreport.sources import fresh_database, jdbc, read_line_folders
-from rawreport.sources.workbooks import export_workbooks, latest_export, read_workbooks
+from rawreport.sources.workbooks import export_workbooks, latest_export
 from tests.helpers import local_rows
 from tests.test_lab_cases import inputs as lab_inputs
 from tests.test_weblog_cases import IPS, LOG, lines, log_line
