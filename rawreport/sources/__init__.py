@@ -12,6 +12,7 @@ from rawreport.sources.tables import (
     replace,
     save_if_missing,
     scratch_root,
+    stage,
     write_partitioned,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "replace",
     "save_if_missing",
     "scratch_root",
+    "stage",
     "write_partitioned",
 ]

@@ -76,6 +76,20 @@ def fresh_database(spark: SparkSession, prefix: str) -> str:
     return name
 
 
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once to a new Parquet folder under the scratch root and read it back.
+
+    Used where one result feeds several actions (a check and one or more writes): the
+    plan runs a single time, the lineage is cut, and a lost executor costs no
+    recomputation, unlike ``persist``. Unlike ``checkpoint()`` on an uncached plan it
+    does not compute the rows twice.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def create_if_missing(spark: SparkSession, table: str, ddl: str, partitioned_by: str | None = None) -> None:
     """``CREATE TABLE IF NOT EXISTS table (ddl) USING parquet``."""
     part = f" PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
