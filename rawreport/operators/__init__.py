@@ -4,6 +4,7 @@ from rawreport.operators.relational import (
     GateError,
     bounded_broadcast,
     copies_of,
+    fits_broadcast,
     keep_groups,
     multiset_difference,
     require_empty,
@@ -15,6 +16,7 @@ __all__ = [
     "GateError",
     "bounded_broadcast",
     "copies_of",
+    "fits_broadcast",
     "keep_groups",
     "multiset_difference",
     "require_empty",

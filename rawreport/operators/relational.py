@@ -21,6 +21,11 @@ class GateError(RuntimeError):
         self.count = count
 
 
+def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (one small ``limit`` job)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Hint a broadcast of ``df`` only after checking it has at most ``max_rows`` rows.
 
@@ -28,8 +33,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     returned unchanged, so the join falls back to a shuffle join (which adaptive
     execution may still turn into a broadcast from measured sizes).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def keep_groups(

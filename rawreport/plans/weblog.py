@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rawreport.functions import browser_token, char_count, field, field_count, is_ts14, parse_ts14
-from rawreport.operators import bounded_broadcast, copies_of, top_per_group, top_with_ties
+from rawreport.operators import copies_of, fits_broadcast, top_per_group, top_with_ties
 
 # Column widths of the stored log tables, in characters.
 DETAIL_WIDTHS = {"link": 50, "user_agent": 200, "region": 30}
@@ -191,18 +191,21 @@ def approx_browser_usage(
 ) -> DataFrame:
     """``[region, browser, approx_count]``: HyperLogLog++ estimates of distinct IPs.
 
-    Lines are tagged with their IP's region through a broadcast of the IP dimension
-    when it is proven small (else a shuffle join), and each map task then builds one
-    sketch per (region, browser); only sketches are shuffled.
+    When the IP dimension is proven small it is broadcast, every line is tagged with
+    its region in the scan, and each map task builds one sketch per (region, browser):
+    only sketches are shuffled. Otherwise the lines are first reduced to distinct
+    (IP, browser) pairs by partial aggregation, so no plan shuffles every line.
     """
-    dim = bounded_broadcast(ip_dimension(ip_raw).select("ip", "region"), dim_max_rows)
+    dim = ip_dimension(ip_raw).select("ip", "region")
     lines = log_raw.select(
         field("data", 1).alias("ip"), browser_token(field("data", 8)).alias("browser")
     ).where(F.col("ip").isNotNull())
-    return (
-        lines.join(dim, "ip")
-        .groupBy("region", "browser")
-        .agg(F.approx_count_distinct("ip", rsd).cast("bigint").alias("approx_count"))
+    if fits_broadcast(dim, dim_max_rows):
+        tagged = lines.join(F.broadcast(dim), "ip")
+    else:
+        tagged = lines.distinct().join(dim, "ip")
+    return tagged.groupBy("region", "browser").agg(
+        F.approx_count_distinct("ip", rsd).cast("bigint").alias("approx_count")
     )
 
 
