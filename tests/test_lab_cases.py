@@ -57,6 +57,7 @@ def test_each_value_in_both_profiles(spark):
         assert (raw, lenient[i]) == (raw, want_lenient)
 
 
+# Made-up patients and phone numbers for the tests.
 PATIENTS = [(i, f"P{i}", f"555-010{i}") for i in range(1, 8)]
 RESULTS = [
     (1, "GLU", "6.1"), (1, "HGB", "100"), (1, "FLU", "Отр"),
