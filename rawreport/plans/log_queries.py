@@ -145,3 +145,13 @@ def log_overlong_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row data quality summary of a log run."""
     return weblog.match_summary(*_inputs(spark, data_dir))
+
+
+def log_daily_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per request day and the share that match a region."""
+    return weblog.daily_match_rate(*_inputs(spark, data_dir))
+
+
+def log_first_visits_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New visitor IPs per day and region, by their first valid request."""
+    return weblog.first_visits_daily(*_inputs(spark, data_dir))

@@ -257,6 +257,49 @@ def visitor_activity_percentiles(
     )
 
 
+def daily_match_rate(log_raw: DataFrame, ip_raw: DataFrame) -> DataFrame:
+    """``[dt, lines, matched_lines, match_rate]`` per request day (NULL for bad times).
+
+    A line is matched when its IP has a lookup line with a region. Lines are counted
+    per (IP, day) first, so the lookup join sees one row per IP and day.
+    """
+    per_ip_day = (
+        parse_lines(log_raw)
+        .where(F.col("ip").isNotNull())
+        .groupBy("ip", "dt")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    known = lookup_lines(ip_raw).select("ip").distinct().withColumn("_m", F.lit(1))
+    return (
+        per_ip_day.join(known, "ip", "left")
+        .groupBy("dt")
+        .agg(
+            F.sum("_c").cast("bigint").alias("lines"),
+            F.coalesce(F.sum(F.when(F.col("_m") == 1, F.col("_c"))), F.lit(0)).cast("bigint").alias("matched_lines"),
+        )
+        .withColumn("match_rate", F.col("matched_lines") / F.col("lines"))
+    )
+
+
+def first_visits_daily(log_raw: DataFrame, ip_raw: DataFrame) -> DataFrame:
+    """``[dt, region, new_visitors]``: IPs whose first valid request falls on each day.
+
+    Each matched IP, placed in its smallest region, counts once, on the earliest
+    valid request date among its lines; IPs with no valid time are left out.
+    """
+    first = (
+        parse_lines(log_raw)
+        .where(F.col("ip").isNotNull() & F.col("dt").isNotNull())
+        .groupBy("ip")
+        .agg(F.min("dt").alias("dt"))
+    )
+    return (
+        first.join(ip_dimension(ip_raw).select("ip", "region"), "ip")
+        .groupBy("dt", "region")
+        .agg(F.count(F.lit(1)).alias("new_visitors"))
+    )
+
+
 def top_ips(log_raw: DataFrame, n: int = 20) -> DataFrame:
     """``[ip, lines, share]``: the ``n`` busiest client IPs plus any tied with the n-th.
 

@@ -64,35 +64,37 @@ def _advance_patients(min_results: int, min_bad: int):
 
     Before qualifying a patient has fewer than ``max(min_results, min_bad)`` held rows
     (every abnormal row is a bad row), so the state stays small however many results
-    a patient has.
+    a patient has; output is yielded per Arrow chunk, never gathered per patient.
     """
     columns = ["test_id", "verdict"]
 
+    def emit(key, frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.reset_index(drop=True)
+        frame.insert(0, "patient_id", key[0])
+        return frame
+
     def step(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.exists:
             n_rows, n_bad, qualified, held_json = state.get
             held = json.loads(held_json)
         else:
             n_rows, n_bad, qualified, held = 0, 0, False, []
-        out: list[pd.DataFrame] = []
         for pdf in chunks:
             v = pdf["verdict"]
             abnormal = pdf.loc[v.isin(lab.ABNORMAL), columns]
             if qualified:
-                out.append(abnormal)
+                if len(abnormal):
+                    yield emit(key, abnormal)
                 continue
             n_rows += len(pdf)
             n_bad += int((v.isna() | ~v.isin([lab.NORMAL, lab.NEGATIVE])).sum())
             held.extend(abnormal.astype(object).where(abnormal.notna(), None).values.tolist())
             if n_rows >= min_results and n_bad >= min_bad:
                 qualified = True
-                out.append(pd.DataFrame(held, columns=columns))
+                if held:
+                    yield emit(key, pd.DataFrame(held, columns=columns))
                 held = []
         state.update((int(n_rows), int(n_bad), bool(qualified), json.dumps(held)))
-        if out:
-            frame = pd.concat(out, ignore_index=True)
-            frame.insert(0, "patient_id", key[0])
-            yield frame
 
     return step
 

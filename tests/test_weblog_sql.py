@@ -30,6 +30,8 @@ CASES = [
     (q.log_duplicate_lines, sql.DUPLICATE_LINES_SQL),
     (q.log_overlong_values, sql.OVERLONG_VALUES_SQL),
     (q.log_match_summary, sql.MATCH_SUMMARY_SQL),
+    (q.log_daily_match_rate, sql.DAILY_MATCH_RATE_SQL),
+    (q.log_first_visits_daily, sql.FIRST_VISITS_DAILY_SQL),
 ]
 
 
