@@ -1,6 +1,7 @@
 """Reusable DataFrame operators."""
 
 from rawreport.operators.relational import (
+    HOT_KEY_ROWS,
     GateError,
     bounded_broadcast,
     copies_of,
@@ -8,11 +9,13 @@ from rawreport.operators.relational import (
     keep_groups,
     multiset_difference,
     require_empty,
+    split_hot_keys_join,
     top_per_group,
     top_with_ties,
 )
 
 __all__ = [
+    "HOT_KEY_ROWS",
     "GateError",
     "bounded_broadcast",
     "copies_of",
@@ -20,6 +23,7 @@ __all__ = [
     "keep_groups",
     "multiset_difference",
     "require_empty",
+    "split_hot_keys_join",
     "top_per_group",
     "top_with_ties",
 ]

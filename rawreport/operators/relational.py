@@ -36,29 +36,79 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+HOT_KEY_ROWS = 1_000_000
+HOT_KEYS_MAX = 1_000_000
+
+
+def split_hot_keys_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    sizes: DataFrame,
+    how: str = "inner",
+    rows_per_split: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Equi-join on ``key`` that spreads the rows of hot keys over several tasks.
+
+    ``sizes`` gives ``[key, n]``, the number (or an upper bound) of ``big`` rows per
+    key, typically from an aggregate the plan computes anyway. A key with more than
+    ``rows_per_split`` rows is hot: its ``big`` rows get a salt in
+    ``[0, ceil(n / rows_per_split))`` and its ``small`` rows are repeated once per salt,
+    so each (key, salt) pair is one ordinary join task. Every row is kept. There are at
+    most (total rows / ``rows_per_split``) hot keys; they are broadcast after a size
+    check, and when that check fails the join is left to adaptive skew handling.
+    ``how`` is ``inner`` or ``left_semi``.
+    """
+    hot = sizes.where(F.col("n") > rows_per_split).select(
+        key, F.ceil(F.col("n") / rows_per_split).cast("int").alias("_splits")
+    )
+    if not fits_broadcast(hot, HOT_KEYS_MAX):
+        return big.join(small, key, how)
+    hot = F.broadcast(hot)
+    salted_big = big.join(hot, key, "left").withColumn(
+        "_salt",
+        F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
+            F.pmod(F.monotonically_increasing_id(), F.col("_splits")).cast("int")
+        ),
+    ).drop("_splits")
+    salted_small = small.join(hot, key, "left").withColumn(
+        "_salt",
+        F.explode(
+            F.when(F.col("_splits").isNull(), F.array(F.lit(0))).otherwise(
+                F.sequence(F.lit(0), F.col("_splits") - 1)
+            )
+        ),
+    ).drop("_splits")
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
+
+
 def keep_groups(
     rows: DataFrame,
     key: str,
     min_count: int,
     counted: Column | None = None,
+    rows_per_split: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Rows whose non-NULL ``key`` occurs at least ``min_count`` times.
 
     ``counted`` optionally restricts which rows count (all rows are still returned).
-    The count is a partial (map-side) aggregate joined back with a left-semi join, so a
-    key holding a large share of the rows never has to fit in one task: the
-    aggregate is combined before the shuffle, and adaptive execution splits a skewed
-    join partition.
+    The count is a partial (map-side) aggregate, staged once (one row per kept key)
+    and joined back with a left-semi join. The counts also tell which keys are hot,
+    and ``split_hot_keys_join`` spreads their rows over several tasks, so a key
+    holding a large share of the rows never has to fit in one task.
     """
+    from rawreport.operators.staging import stage
+
     flag = F.lit(1) if counted is None else F.when(counted, 1)
-    keys = (
+    counts = stage(
         rows.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.count(flag).alias("_n"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count(flag).alias("_n"))
         .where(F.col("_n") >= min_count)
-        .select(key)
+        .select(key, "n"),
+        "group_sizes",
     )
-    return rows.join(keys, key, "left_semi")
+    return split_hot_keys_join(rows, counts.select(key), key, counts, "left_semi", rows_per_split)
 
 
 def top_per_group(

@@ -11,9 +11,10 @@ Two profiles read raw results differently and are kept apart on purpose:
   reported by code. Patients with fewer than two results are dropped first.
 
 The test catalogue is small and fixed, so it is broadcast after its size is checked.
-Per-patient counts are partial aggregates joined back with semi-joins rather than
-windows, so a patient with a very large share of the rows is combined map-side
-instead of landing in one task.
+Per-patient counts are partial aggregates, staged once and joined back rather than
+windows. The counts also mark patients with very many rows, whose rows the final
+join spreads over several tasks (``split_hot_keys_join``), so no patient has to fit
+in one task.
 """
 
 from __future__ import annotations
@@ -22,7 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rawreport.functions import is_number, starts_with_any, to_number
-from rawreport.operators import bounded_broadcast, copies_of, keep_groups, multiset_difference
+from rawreport.operators import (
+    HOT_KEY_ROWS,
+    bounded_broadcast,
+    copies_of,
+    keep_groups,
+    multiset_difference,
+    split_hot_keys_join,
+)
+from rawreport.operators.staging import stage
 
 # Verdicts, as stored in the report (Russian): positive, negative, raised, lowered,
 # normal, and "incorrect value".
@@ -180,32 +189,81 @@ def summary_strict(classified: DataFrame, min_bad: int = 2) -> DataFrame:
     )
 
 
-def flag_strict(classified: DataFrame, min_bad: int = 2, test_column: str = "test_name") -> DataFrame:
+def _qualified(summary: DataFrame) -> DataFrame:
+    """Staged ``[patient_id, n]`` of qualifying patients, ``n`` their bad-row count."""
+    return stage(summary.select("patient_id", F.col("n_bad").alias("n")), "qualified_patients")
+
+
+def _flag(abnormal: DataFrame, qualified: DataFrame, rows_per_split: int) -> DataFrame:
+    return split_hot_keys_join(
+        abnormal, qualified.select("patient_id"), "patient_id", qualified, "left_semi", rows_per_split
+    )
+
+
+def _report_rows(
+    abnormal: DataFrame, qualified: DataFrame, patients: DataFrame, test_column: str, rows_per_split: int
+) -> DataFrame:
+    """Abnormal rows of qualifying patients, one per matching contact row.
+
+    Contacts are first reduced to qualifying patients (one side of at most a few rows
+    per patient), then joined once to the abnormal rows with hot patients split.
+    """
+    contacts = patients.select(F.col("id").cast("bigint").alias("patient_id"), "phone", "name").join(
+        qualified.select("patient_id"), "patient_id", "left_semi"
+    )
+    joined = split_hot_keys_join(abnormal, contacts, "patient_id", qualified, "inner", rows_per_split)
+    return joined.select("phone", "name", F.col(test_column).alias("test"), "verdict")
+
+
+def _abnormal(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("verdict").isin(*ABNORMAL) & F.col("patient_id").isNotNull())
+
+
+def flag_strict(
+    classified: DataFrame, min_bad: int = 2, test_column: str = "test_name", rows_per_split: int = HOT_KEY_ROWS
+) -> DataFrame:
     """``[patient_id, test, verdict]``: abnormal rows of qualifying patients."""
-    qualifying = summary_strict(classified, min_bad).select("patient_id")
-    abnormal = classified.where(F.col("verdict").isin(*ABNORMAL) & F.col("patient_id").isNotNull())
-    return abnormal.join(qualifying, "patient_id", "left_semi").select(
+    qualified = _qualified(summary_strict(classified, min_bad))
+    return _flag(_abnormal(classified), qualified, rows_per_split).select(
         "patient_id", F.col(test_column).alias("test"), "verdict"
     )
 
 
+def strict_report_rows(
+    classified: DataFrame,
+    patients: DataFrame,
+    min_bad: int = 2,
+    test_column: str = "test_name",
+    rows_per_split: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """``[phone, name, test, verdict]`` from strict-classified rows."""
+    qualified = _qualified(summary_strict(classified, min_bad))
+    return _report_rows(_abnormal(classified), qualified, patients, test_column, rows_per_split)
+
+
 def attach_contacts(flagged: DataFrame, patients: DataFrame) -> DataFrame:
     """``[phone, name, test, verdict]``: one row per flagged row and matching contact row."""
     contacts = patients.select(F.col("id").cast("bigint").alias("patient_id"), "phone", "name")
     return flagged.join(contacts, "patient_id").select("phone", "name", "test", "verdict")
 
 
-def report_strict(results: DataFrame, tests: DataFrame, patients: DataFrame, min_bad: int = 2) -> DataFrame:
+def report_strict(
+    results: DataFrame,
+    tests: DataFrame,
+    patients: DataFrame,
+    min_bad: int = 2,
+    rows_per_split: int = HOT_KEY_ROWS,
+) -> DataFrame:
     """Strict report: abnormal results by test name of patients with ``min_bad`` or more."""
-    return attach_contacts(flag_strict(decode_strict(results, tests), min_bad), patients)
+    return strict_report_rows(decode_strict(results, tests), patients, min_bad, rows_per_split=rows_per_split)
 
 
 # ---------------------------------------------------------------- lenient profile
 
 
-def min_tests(results: DataFrame, n: int = 2) -> DataFrame:
+def min_tests(results: DataFrame, n: int = 2, rows_per_split: int = HOT_KEY_ROWS) -> DataFrame:
     """Rows of patients (non-NULL ids) with at least ``n`` result rows, unchanged."""
-    return keep_groups(results, "patient_id", n)
+    return keep_groups(results, "patient_id", n, rows_per_split=rows_per_split)
 
 
 def normalize_lenient(rows: DataFrame) -> DataFrame:
@@ -254,11 +312,10 @@ def summary_lenient(classified: DataFrame, min_bad: int = 2) -> DataFrame:
     )
 
 
-def flag_abnormal(classified: DataFrame, min_bad: int = 2) -> DataFrame:
+def flag_abnormal(classified: DataFrame, min_bad: int = 2, rows_per_split: int = HOT_KEY_ROWS) -> DataFrame:
     """``[patient_id, test_id, verdict]``: listed abnormal rows of qualifying patients."""
-    qualifying = summary_lenient(classified, min_bad).select("patient_id")
-    abnormal = classified.where(F.col("verdict").isin(*ABNORMAL))
-    return abnormal.join(qualifying, "patient_id", "left_semi").select("patient_id", "test_id", "verdict")
+    qualified = _qualified(summary_lenient(classified, min_bad))
+    return _flag(_abnormal(classified), qualified, rows_per_split).select("patient_id", "test_id", "verdict")
 
 
 def decode_lenient(results: DataFrame, tests: DataFrame, min_results: int = 2) -> DataFrame:
@@ -267,7 +324,12 @@ def decode_lenient(results: DataFrame, tests: DataFrame, min_results: int = 2) -
 
 
 def report_lenient(
-    results: DataFrame, tests: DataFrame, patients: DataFrame, min_results: int = 2, min_bad: int = 2
+    results: DataFrame,
+    tests: DataFrame,
+    patients: DataFrame,
+    min_results: int = 2,
+    min_bad: int = 2,
+    rows_per_split: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Lenient report: abnormal results by test code of patients with ``min_bad`` bad ones.
 
@@ -276,8 +338,8 @@ def report_lenient(
     """
     rows = min_tests(results, min_results) if min_results > min_bad else results
     classified = classify_lenient(normalize_lenient(rows.where(F.col("patient_id").isNotNull())), tests)
-    flagged = flag_abnormal(classified, min_bad).withColumnRenamed("test_id", "test")
-    return attach_contacts(flagged, patients)
+    qualified = _qualified(summary_lenient(classified, min_bad))
+    return _report_rows(_abnormal(classified), qualified, patients, "test_id", rows_per_split)
 
 
 def unknown_numeric_tests(normalized: DataFrame, tests: DataFrame) -> DataFrame:
@@ -418,7 +480,7 @@ def profile_diff(results: DataFrame, tests: DataFrame) -> DataFrame:
 
 def profiles_side_by_side(results: DataFrame, tests: DataFrame, patients: DataFrame) -> DataFrame:
     """Tuples ``(phone, name, test_id, verdict)`` whose copies differ between profiles."""
-    strict_rows = attach_contacts(flag_strict(decode_strict(results, tests), test_column="test_id"), patients)
+    strict_rows = strict_report_rows(decode_strict(results, tests), patients, test_column="test_id")
     lenient_rows = report_lenient(results, tests, patients)
     cols = ["phone", "name", "test_id", "verdict"]
     return multiset_difference(
