@@ -41,9 +41,19 @@ def parse_ips(ip_raw: DataFrame) -> DataFrame:
     return ip_raw.select(field("data", 1).alias("ip"), field("data", 2).alias("region"))
 
 
-def parse_lines(log_raw: DataFrame) -> DataFrame:
-    """``[ip, dt, link, user_agent]`` of every log line; a bad request time gives NULL dt."""
-    ts = parse_ts14(field("data", 4))
+def parse_lines(log_raw: DataFrame, on_bad_time: str = "null") -> DataFrame:
+    """``[ip, dt, link, user_agent]`` of every log line.
+
+    A request time that is not a valid 14-digit timestamp gives a NULL ``dt`` by
+    default; with ``on_bad_time="fail"`` the query fails when it meets such a line.
+    """
+    if on_bad_time not in ("null", "fail"):
+        raise ValueError("on_bad_time must be 'null' or 'fail'")
+    text = field("data", 4)
+    ts = parse_ts14(text)
+    if on_bad_time == "fail":
+        ts = F.when(F.col("data").isNotNull() & ts.isNull(), F.raise_error(
+            F.concat(F.lit("invalid request time: "), text))).otherwise(ts)
     return log_raw.select(
         field("data", 1).alias("ip"),
         ts.cast("date").alias("dt"),
@@ -82,13 +92,15 @@ def _region_multiplicity(ip_raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- enriched detail
 
 
-def enrich(log_raw: DataFrame, ip_raw: DataFrame, keep_ip: bool = False) -> DataFrame:
+def enrich(log_raw: DataFrame, ip_raw: DataFrame, keep_ip: bool = False, on_bad_time: str = "null") -> DataFrame:
     """Enriched log: one row per (log line, lookup line) pair with equal IPs.
 
     ``[dt, link, user_agent, region]`` (plus ``ip`` when ``keep_ip``). Unknown IPs are
     dropped, an IP listed k times yields k rows per line, repeated lines repeat.
+    ``on_bad_time`` is passed to ``parse_lines``.
     """
-    joined = parse_lines(log_raw).where(F.col("ip").isNotNull()).join(lookup_lines(ip_raw), "ip")
+    lines = parse_lines(log_raw, on_bad_time).where(F.col("ip").isNotNull())
+    joined = lines.join(lookup_lines(ip_raw), "ip")
     cols = ["dt", "link", "user_agent", "region"]
     return joined.select(*(["ip"] if keep_ip else []), *cols)
 

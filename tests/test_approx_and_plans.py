@@ -131,3 +131,28 @@ def test_approx_usage_falls_back_to_distinct_pairs_for_a_large_dimension(spark,
     approx = {(r[0], r[1]): r[2] for r in weblog.approx_browser_usage(log_raw, ip_raw, dim_max_rows=10).collect()}
     assert approx.keys() == exact.keys()
     assert all(within(approx[k], exact[k]) for k in exact)
+
+
+def _runners():
+    import inspect
+
+    out = []
+    for module in (log_queries, lab_queries):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ == module.__name__ and not name.startswith("_"):
+                out.append(fn)
+    return out
+
+
+def test_every_report_plan_is_jvm_side_and_windows_are_partitioned(spark, data_root):
+    import re
+
+    small = os.path.join(data_root, "sf0.001")
+    windows = 0
+    for run in _runners():
+        text = plan_text(run(spark, small))
+        assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, run.__name__
+        for window in re.findall(r"Window \[.*?\], \[(.*?)\], \[", text):
+            windows += 1
+            assert window.strip(), run.__name__
+    assert windows >= 5

@@ -137,3 +137,14 @@ def test_top_ips_keeps_ties_with_the_last_place(spark):
     got = weblog.top_ips(lines(spark, log), n=20)
     assert got.count() == 26
     assert got.where(F.col("ip") == "10.0.0.99").first()["share"] == pytest.approx(5 / 55)
+
+
+def test_bad_time_can_fail_the_query_instead_of_giving_null(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    df = lines(spark, LOG + [log_line("192.0.2.1", "20230229000000", "/a", "x")])
+    assert weblog.parse_lines(df).where(F.col("dt").isNull()).count() == 1
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        weblog.enrich(df, lines(spark, IPS), on_bad_time="fail").collect()
+    assert weblog.enrich(lines(spark, LOG), lines(spark, IPS), on_bad_time="fail").count() == 8
