@@ -59,11 +59,14 @@ def split_hot_keys_join(
     check, and when that check fails the join is left to adaptive skew handling.
     ``how`` is ``inner`` or ``left_semi``.
     """
+    out_cols = list(big.columns)
+    if how != "left_semi":
+        out_cols += [c for c in small.columns if c != key]
     hot = sizes.where(F.col("n") > rows_per_split).select(
         key, F.ceil(F.col("n") / rows_per_split).cast("int").alias("_splits")
     )
     if not fits_broadcast(hot, HOT_KEYS_MAX):
-        return big.join(small, key, how)
+        return big.join(small, key, how).select(*out_cols)
     hot = F.broadcast(hot)
     salted_big = big.join(hot, key, "left").withColumn(
         "_salt",
@@ -79,7 +82,7 @@ def split_hot_keys_join(
             )
         ),
     ).drop("_splits")
-    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
+    return salted_big.join(salted_small, [key, "_salt"], how).select(*out_cols)
 
 
 def keep_groups(

@@ -72,3 +72,16 @@ def test_heavy_patient_is_split_and_fully_reported(spark):
         assert flagged.count() == n and parts >= 4
     kept = lab.min_tests(res.unionByName(spark.createDataFrame([(1, "GLU", "1")], res.schema)))
     assert kept.count() == n
+
+
+def test_split_join_keeps_column_order_and_rows(spark):
+    from collections import Counter
+
+    from rawreport.operators import keep_groups
+
+    rows = spark.createDataFrame(
+        [("a", 1, "x")] * 50 + [("b", 2, "y"), ("c", 2, "z"), ("d", 3, "w")], "v string, k bigint, w string"
+    )
+    kept = keep_groups(rows, "k", 2, rows_per_split=7)
+    assert kept.columns == ["v", "k", "w"]
+    assert Counter(map(tuple, kept.collect())) == Counter({("a", 1, "x"): 50, ("b", 2, "y"): 1, ("c", 2, "z"): 1})
