@@ -14,10 +14,18 @@ _shipped: set[str] = set()
 
 
 def build_session(app_name: str = "rawreport", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with adaptive execution (coalescing and skew-join splitting) on.
+    """A session sized for large inputs.
+
+    * Adaptive execution coalesces small shuffle partitions toward 256 MB and splits
+      skewed join partitions, so the initial partition count can be generous: set
+      ``spark.sql.shuffle.partitions`` to roughly the largest shuffle in bytes / 256 MB
+      (about 4000 for a 1 TB shuffle).
+    * Files are split into 256 MB scan tasks.
+    * Streaming state lives in RocksDB, off the JVM heap, because the distinct
+      (IP, browser) pairs of the top-browser stream grow with the data.
 
     Further settings are given by their full keys, e.g.
-    ``build_session(**{"spark.sql.shuffle.partitions": "2000"})``.
+    ``build_session(**{"spark.sql.shuffle.partitions": "4000"})``.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -25,7 +33,11 @@ def build_session(app_name: str = "rawreport", master: str | None = None, **conf
     settings = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     settings.update(conf)
