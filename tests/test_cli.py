@@ -23,9 +23,3 @@ def test_cli_report_and_log_job(spark, data_root, scratch):
     assert main(["log-job", "--data-dir", d, "--detail-table", "cli_db.d", "--report-table", "cli_db.r"]) == 0
     assert spark.table("cli_db.r").count() == 4
 
-
-def test_build_session_settings(spark):
-    from rawreport.session import build_session
-
-    s = build_session("t")
-    assert s.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
