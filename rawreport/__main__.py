@@ -28,7 +28,8 @@ def reports() -> dict:
     return out
 
 
-def main(argv: list[str] | None = None) -> int:
+def main(argv: list[str] | None = None, spark=None) -> int:
+    """Run one command; ``spark`` defaults to a session from ``build_session``."""
     parser = argparse.ArgumentParser(prog="rawreport")
     sub = parser.add_subparsers(dest="command", required=True)
 
@@ -51,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     lab_p.add_argument("--export-dir", required=True)
 
     args = parser.parse_args(argv)
-    spark = build_session(f"rawreport-{args.command}")
+    spark = spark or build_session(f"rawreport-{args.command}")
     d = args.data_dir
     if args.command == "report":
         reports()[args.name](spark, d).write.mode(args.mode).parquet(args.out)
