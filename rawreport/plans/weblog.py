@@ -85,7 +85,7 @@ def ip_dimension(ip_raw: DataFrame) -> DataFrame:
 
 
 def _region_multiplicity(ip_raw: DataFrame) -> DataFrame:
-    """``[ip, region, k]``: how many lookup lines pair each IP with each region."""
+    """``[ip, region, _k]``: how many lookup lines pair each IP with each region."""
     return lookup_lines(ip_raw).groupBy("ip", "region").agg(F.count(F.lit(1)).alias("_k"))
 
 
