@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rawreport.functions import browser_token, char_count, field, field_count, is_ts14, parse_ts14
-from rawreport.operators import copies_of, fits_broadcast, top_per_group, top_with_ties
+from rawreport.operators import (
+    HOT_KEY_ROWS,
+    copies_of,
+    fits_broadcast,
+    split_hot_keys_join,
+    top_per_group,
+    top_with_ties,
+)
 
 # Column widths of the stored log tables, in characters.
 DETAIL_WIDTHS = {"link": 50, "user_agent": 200, "region": 30}
@@ -92,15 +99,28 @@ def _region_multiplicity(ip_raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- enriched detail
 
 
-def enrich(log_raw: DataFrame, ip_raw: DataFrame, keep_ip: bool = False, on_bad_time: str = "null") -> DataFrame:
+def enrich(
+    log_raw: DataFrame,
+    ip_raw: DataFrame,
+    keep_ip: bool = False,
+    on_bad_time: str = "null",
+    ip_sizes: DataFrame | None = None,
+    rows_per_split: int = HOT_KEY_ROWS,
+) -> DataFrame:
     """Enriched log: one row per (log line, lookup line) pair with equal IPs.
 
     ``[dt, link, user_agent, region]`` (plus ``ip`` when ``keep_ip``). Unknown IPs are
     dropped, an IP listed k times yields k rows per line, repeated lines repeat.
-    ``on_bad_time`` is passed to ``parse_lines``.
+    ``on_bad_time`` is passed to ``parse_lines``. With ``ip_sizes`` (``[ip, n]`` lines
+    per IP, e.g. from ``line_stats``) IPs with more than ``rows_per_split`` lines are
+    split over several join tasks; otherwise skewed partitions are left to adaptive
+    execution.
     """
     lines = parse_lines(log_raw, on_bad_time).where(F.col("ip").isNotNull())
-    joined = lines.join(lookup_lines(ip_raw), "ip")
+    if ip_sizes is None:
+        joined = lines.join(lookup_lines(ip_raw), "ip")
+    else:
+        joined = split_hot_keys_join(lines, lookup_lines(ip_raw), "ip", ip_sizes, "inner", rows_per_split)
     cols = ["dt", "link", "user_agent", "region"]
     return joined.select(*(["ip"] if keep_ip else []), *cols)
 
@@ -442,25 +462,32 @@ def match_summary(log_raw: DataFrame, ip_raw: DataFrame) -> DataFrame:
         "matched_lines", "detail_rows", "empty_region_rows"]))
 
 
-def detail_violations(log_raw: DataFrame, ip_raw: DataFrame) -> DataFrame:
-    """One row counting enriched rows that would fail the detail table.
-
-    ``bad_time`` counts rows with an invalid request time, and ``long_link``,
-    ``long_user_agent`` and ``long_region`` rows over the column widths. Computed from
-    per-IP aggregates, so validating costs far less than building the rows.
-    """
+def line_stats(log_raw: DataFrame) -> DataFrame:
+    """``[ip, n, n_bad, n_ll, n_lu]`` per client IP of non-NULL lines: lines, invalid
+    times, links over 50 and user agents over 200 characters."""
     lines = log_raw.where(F.col("data").isNotNull()).select(
         field("data", 1).alias("ip"),
         (~is_ts14(field("data", 4))).alias("bad"),
         (char_count(field("data", 5)) > DETAIL_WIDTHS["link"]).alias("ll"),
         (char_count(field("data", 8)) > DETAIL_WIDTHS["user_agent"]).alias("lu"),
     )
-    per_ip = lines.groupBy("ip").agg(
+    return lines.groupBy("ip").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("bad"), 1)).alias("n_bad"),
         F.count(F.when(F.col("ll"), 1)).alias("n_ll"),
         F.count(F.when(F.col("lu"), 1)).alias("n_lu"),
     )
+
+
+def detail_violations(log_raw: DataFrame, ip_raw: DataFrame, per_ip: DataFrame | None = None) -> DataFrame:
+    """One row counting enriched rows that would fail the detail table.
+
+    ``bad_time`` counts rows with an invalid request time, and ``long_link``,
+    ``long_user_agent`` and ``long_region`` rows over the column widths. Computed from
+    per-IP aggregates (``line_stats``, which may be passed in precomputed), so
+    validating costs far less than building the rows.
+    """
+    per_ip = line_stats(log_raw) if per_ip is None else per_ip
     known = lookup_lines(ip_raw).groupBy("ip").agg(
         F.count(F.lit(1)).alias("k"),
         F.count(F.when(char_count("region") > DETAIL_WIDTHS["region"], 1)).alias("k_long"),

@@ -85,3 +85,20 @@ def test_split_join_keeps_column_order_and_rows(spark):
     kept = keep_groups(rows, "k", 2, rows_per_split=7)
     assert kept.columns == ["v", "k", "w"]
     assert Counter(map(tuple, kept.collect())) == Counter({("a", 1, "x"): 50, ("b", 2, "y"): 1, ("c", 2, "z"): 1})
+
+
+def test_detail_join_splits_hot_ip_from_line_counts(spark):
+    from collections import Counter
+
+    n = 9_000
+    ip = F.when(F.col("id") % 3 == 0, F.lit("172.16.0.1")).otherwise(F.concat(F.lit("10.0."), (F.col("id") % 50).cast("string")))
+    line = F.concat_ws("\t", ip, F.lit("-"), F.lit("-"), F.lit("20260301000000"),
+                       F.concat(F.lit("/p?id="), F.col("id").cast("string")), F.lit("200"), F.lit("1"), F.lit("Opera/1"))
+    log = spark.range(n).select(line.alias("data"))
+    ips = spark.range(50).select(F.concat(F.lit("10.0."), F.col("id").cast("string"), F.lit("\tR")).alias("data"))
+    ips = ips.unionByName(spark.createDataFrame([("172.16.0.1\tProxy",), ("172.16.0.1\tProxy2",)], "data string"))
+    sizes = weblog.line_stats(log).select("ip", "n")
+    split = weblog.enrich(log, ips, ip_sizes=sizes, rows_per_split=500)
+    plain = weblog.enrich(log, ips)
+    assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.collect()))
+    assert split.count() == n + n // 3
