@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rawreport.functions import browser_token, field, instant_to_wall_clock, ts14_instant
+from rawreport.operators.staging import stage
 from rawreport.plans import weblog
-from rawreport.streaming.common import write_batch
+from rawreport.sources.tables import local_path
+from rawreport.streaming.common import BATCH_COLUMN, write_batch
 
 LINE_SCHEMA = "data string"
 DETAIL_SCHEMA = "dt date, link string, user_agent string, region string"
 WINNER_SCHEMA = "region string, browser string"
+USAGE_SCHEMA = "region string, browser string, use_count bigint"
 HOURLY_SCHEMA = "window_start timestamp_ntz, region string, hits bigint"
 
 
@@ -51,26 +54,68 @@ def start_top_browser_stream(
 ) -> StreamingQuery:
     """Keep the most popular browsers per region current as lines arrive.
 
-    Distinct (IP, browser) pairs are kept in the state store (``dropDuplicates``), so a
-    repeated or late line changes nothing; counts per (region, browser) are a complete
-    mode aggregate over those pairs, and every batch publishes its winners to
-    ``result_path/batch_id=N``. ``read_latest_batch`` returns the current winners.
+    Distinct (IP, browser) pairs are the keys of a streaming aggregation, so each
+    micro-batch is combined map-side before its shuffle (a proxy IP's lines collapse
+    inside each task) and the state store keeps every pair seen. The aggregation
+    records when each pair was first and last seen, both from the batch timestamp,
+    which Spark logs and reuses on a replay, so a pair is new in a batch exactly when
+    the two are equal. Each batch adds its new pairs to the previous
+    (region, browser) counts and writes counts and winners under
+    ``result_path/{usage,winners}/batch_id=N``; ``read_latest_batch`` on ``winners``
+    returns the current winners. Repeated or late lines add nothing.
     """
+    spark = lines.sparkSession
     dim = weblog.ip_dimension(ip_raw).select("ip", "region")
+    usage_path, winners_path = f"{result_path}/usage", f"{result_path}/winners"
     pairs = (
-        lines.select(field("data", 1).alias("ip"), browser_token(field("data", 8)).alias("browser"))
+        lines.select(
+            field("data", 1).alias("ip"),
+            browser_token(field("data", 8)).alias("browser"),
+            F.current_timestamp().alias("seen"),
+        )
         .where(F.col("ip").isNotNull())
-        .dropDuplicates(["ip", "browser"])
+        .groupBy("ip", "browser")
+        .agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
     )
-    usage = pairs.join(dim, "ip").groupBy("region", "browser").agg(F.count(F.lit(1)).alias("use_count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(weblog.top_browsers(batch), result_path, batch_id)
-
-    writer = usage.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+        fresh = batch.where(F.col("first_seen") == F.col("last_seen")).select("ip", "browser")
+        delta = (
+            fresh.join(dim, "ip").groupBy("region", "browser").agg(F.count(F.lit(1)).alias("use_count"))
+        )
+        earlier = _previous_usage(spark, usage_path, batch_id)
+        usage = (
+            earlier.unionByName(delta)
+            .groupBy("region", "browser")
+            .agg(F.sum("use_count").cast("bigint").alias("use_count"))
+        )
+        usage = stage(usage, "browser_usage")
+        write_batch(usage, usage_path, batch_id)
+        write_batch(weblog.top_browsers(usage), winners_path, batch_id)
+
+    writer = pairs.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
+def _previous_usage(spark, usage_path: str, batch_id: int) -> DataFrame:
+    """Counts written by the newest batch before ``batch_id`` (empty at the start)."""
+    import os
+
+    empty = spark.createDataFrame([], USAGE_SCHEMA)
+    folder = local_path(usage_path)
+    if not os.path.isdir(folder):
+        return empty
+    done = sorted(
+        int(name.split("=", 1)[1])
+        for name in os.listdir(folder)
+        if name.startswith(f"{BATCH_COLUMN}=") and int(name.split("=", 1)[1]) < batch_id
+        and os.path.exists(os.path.join(folder, name, "_SUCCESS"))
+    )
+    if not done:
+        return empty
+    return spark.read.schema(USAGE_SCHEMA).parquet(f"{usage_path}/{BATCH_COLUMN}={done[-1]}")
+
+
 def start_hourly_hits_stream(
     lines: DataFrame,
     ip_raw: DataFrame,

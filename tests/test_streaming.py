@@ -45,7 +45,7 @@ def test_top_browser_stream_equals_batch_report(spark, scratch):
     feed_and_restart(spark, lines(spark, log), scratch, lambda src: log_stream.start_top_browser_stream(
         file_stream(spark, src, log_stream.LINE_SCHEMA, 1), ips, out, ck))
     want = weblog.top_browsers(weblog.browser_usage(weblog.distinct_visitors(lines(spark, log), ips)))
-    assert local_rows(read_latest_batch(spark, out, log_stream.WINNER_SCHEMA)) == local_rows(want)
+    assert local_rows(read_latest_batch(spark, f"{out}/winners", log_stream.WINNER_SCHEMA)) == local_rows(want)
 
 
 def test_hourly_stream_counts_late_lines_within_allowance(spark, scratch):
