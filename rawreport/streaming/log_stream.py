@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rawreport.functions import browser_token, field, instant_to_wall_clock, ts14_instant
+from rawreport.operators import bounded_broadcast
 from rawreport.operators.staging import stage
 from rawreport.plans import weblog
 from rawreport.sources.tables import local_path
@@ -26,6 +27,19 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "1 minute")
 
 
+LOOKUP_BROADCAST_ROWS = 5_000_000
+
+
+def _lookup(ip_raw: DataFrame, max_rows: int) -> DataFrame:
+    """Lookup lines for a stream-static join, broadcast when proven small.
+
+    Adaptive execution does not run inside micro-batches, so a broadcast lookup is
+    what keeps a busy IP from landing in one join task; a larger lookup falls back
+    to a per-batch shuffle join.
+    """
+    return bounded_broadcast(weblog.lookup_lines(ip_raw), max_rows)
+
+
 def start_detail_stream(
     lines: DataFrame,
     ip_raw: DataFrame,
@@ -33,13 +47,17 @@ def start_detail_stream(
     checkpoint: str,
     available_now: bool = True,
     interval: str | None = None,
+    lookup_broadcast_rows: int = LOOKUP_BROADCAST_ROWS,
 ) -> StreamingQuery:
     """Append enriched rows of arriving lines to Parquet files at ``table_path``.
 
     The file sink records each committed batch in its own log, so after a restart
     every batch lands exactly once.
     """
-    enriched = weblog.enrich(lines, ip_raw)
+    parsed = weblog.parse_lines(lines).where(F.col("ip").isNotNull())
+    enriched = parsed.join(_lookup(ip_raw, lookup_broadcast_rows), "ip").select(
+        "dt", "link", "user_agent", "region"
+    )
     writer = enriched.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return _trigger(writer, available_now, interval).start(table_path)
 
@@ -124,6 +142,7 @@ def start_hourly_hits_stream(
     lateness: str = "4 days",
     available_now: bool = True,
     interval: str | None = None,
+    lookup_broadcast_rows: int = LOOKUP_BROADCAST_ROWS,
 ) -> StreamingQuery:
     """Hits per region and hour of request time, accepting lines up to ``lateness`` late.
 
@@ -137,7 +156,7 @@ def start_hourly_hits_stream(
     ).where(F.col("ip").isNotNull() & F.col("event_time").isNotNull())
     counts = (
         parsed.withWatermark("event_time", lateness)
-        .join(weblog.lookup_lines(ip_raw), "ip")
+        .join(_lookup(ip_raw, lookup_broadcast_rows), "ip")
         .groupBy(F.window("event_time", "1 hour").alias("w"), "region")
         .agg(F.count(F.lit(1)).alias("hits"))
         .select(instant_to_wall_clock(F.col("w.start")).alias("window_start"), "region", "hits")
