@@ -155,3 +155,8 @@ def log_daily_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_first_visits_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """New visitor IPs per day and region, by their first valid request."""
     return weblog.first_visits_daily(*_inputs(spark, data_dir))
+
+
+def log_hourly_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched rows per request hour and region (lines with invalid times left out)."""
+    return weblog.hourly_hits(*_inputs(spark, data_dir))

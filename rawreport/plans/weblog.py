@@ -289,6 +289,26 @@ def visitor_activity_percentiles(
     )
 
 
+def hourly_hits(log_raw: DataFrame, ip_raw: DataFrame) -> DataFrame:
+    """``[window_start, region, hits]``: enriched rows per request hour and region.
+
+    Lines with invalid times are left out. This is the batch form of the hourly
+    stream's result.
+    """
+    hour = F.date_trunc("hour", parse_ts14(field("data", 4)))
+    per_ip = (
+        log_raw.select(field("data", 1).alias("ip"), hour.alias("window_start"))
+        .where(F.col("ip").isNotNull() & F.col("window_start").isNotNull())
+        .groupBy("ip", "window_start")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    return (
+        per_ip.join(_region_multiplicity(ip_raw), "ip")
+        .groupBy("window_start", "region")
+        .agg(F.sum(F.col("_c") * F.col("_k")).cast("bigint").alias("hits"))
+    )
+
+
 def daily_match_rate(log_raw: DataFrame, ip_raw: DataFrame) -> DataFrame:
     """``[dt, lines, matched_lines, match_rate]`` per request day (NULL for bad times).
 

@@ -32,6 +32,7 @@ CASES = [
     (q.log_match_summary, sql.MATCH_SUMMARY_SQL),
     (q.log_daily_match_rate, sql.DAILY_MATCH_RATE_SQL),
     (q.log_first_visits_daily, sql.FIRST_VISITS_DAILY_SQL),
+    (q.log_hourly_hits, sql.HOURLY_HITS_SQL),
 ]
 
 
