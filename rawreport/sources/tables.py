@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rawreport.functions import char_count
 from rawreport.operators import GateError
-from rawreport.operators.staging import scratch_root, stage
+from rawreport.operators.staging import scratch_root
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
