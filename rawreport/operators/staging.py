@@ -28,7 +28,7 @@ def scratch_root(spark: SparkSession) -> str:
     return folder
 
 
-def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+def stage(df: DataFrame, name: str = "stage", compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to a new Parquet folder under the scratch root and read it back.
 
     Used where one result feeds several actions (a check and one or more writes): the
@@ -38,5 +38,5 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
