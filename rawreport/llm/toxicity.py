@@ -41,7 +41,10 @@ SECOND_PERSON = frozenset(
 DISGUISES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i", "|": "i"})
 _EDGES = re.compile(r"^[^\w@$|]+|[^\w@$|]+$")
 _INNER = re.compile(r"(?<=\w)[.\-_*+](?=\w)")
+_CAPITALS = re.compile(r"[A-ZÀ-ÖØ-Þ]")
 _NEAR = 3
+#: Lengths of word beginnings that can stand in the lexicon.
+STEMS = (4, 5)
 
 
 def plain_word(word: str) -> str:
@@ -54,21 +57,29 @@ def undisguised(word: str) -> str:
     return _INNER.sub("", _EDGES.sub("", word.lower())).translate(DISGUISES)
 
 
+def terms(word: str) -> list[str]:
+    """What the lexicon may know a plain word by: itself, or its beginning, as words inflect."""
+    return [word, *(word[:n] + "~" for n in STEMS if len(word) > n)]
+
+
 def features(text: str, lexicon: frozenset[str]) -> tuple[float, ...]:
     """The values of FEATURES for one whole text; an empty text has zeros."""
-    words = text.split()
-    if not words:
+    cased = text.split()
+    if not cased:
         return (0.0,) * len(FEATURES)
-    plain = [plain_word(w) for w in words]
-    open_hits = [i for i, w in enumerate(plain) if w in lexicon]
-    hidden = [i for i, w in enumerate(plain) if not w.isalpha() and w not in lexicon and undisguised(words[i]) in lexicon]
-    hits = open_hits + hidden
-    near = sum(any(w in SECOND_PERSON for w in plain[max(0, i - _NEAR) : i + _NEAR + 1]) for i in hits)
+    words = [w.lower() for w in cased]
+    kinds, hidden = set(), set()
+    for word in set(words):
+        if not lexicon.isdisjoint(terms(plain_word(word))):
+            kinds.add(word)
+        elif not word.isalpha() and not lexicon.isdisjoint(terms(undisguised(word))):
+            hidden.add(word)
+    hits = [i for i, w in enumerate(words) if w in kinds or w in hidden] if kinds or hidden else []
+    near = sum(any(plain_word(w) in SECOND_PERSON for w in words[max(0, i - _NEAR) : i + _NEAR + 1]) for i in hits)
     n, chars = len(words), len(text)
-    capitals = sum(map(str.isupper, text)) if not text.islower() else 0
     marks = text.count("!") + text.count("?")
-    return (float(len(hits)), len(hits) / n, float(len({plain[i] for i in hits})), len(hidden) / n, near / n,
-            capitals / chars, sum(map(str.isupper, words)) / n, marks / n,
+    return (float(len(hits)), len(hits) / n, float(len(kinds | hidden)), sum(words[i] in hidden for i in hits) / n, near / n,
+            len(_CAPITALS.findall(text)) / chars, sum(map(str.isupper, cased)) / n, marks / n,
             (marks + sum(map(text.count, ".,;:*#$%&"))) / chars, float(np.log1p(n)))
 
 
@@ -83,7 +94,7 @@ def _words_by_label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
         for text, label in zip(batch["text"], batch["label"], strict=True):
-            counts[int(label)].update({plain_word(w) for w in (text or "").split()})
+            counts[int(label)].update({t for w in set((text or "").split()) for t in terms(plain_word(w))})
         words = [w for w in counts[0].keys() | counts[1].keys() if w]
         yield pd.DataFrame({"word": words, "toxic": [counts[1][w] for w in words], "other": [counts[0][w] for w in words]})
 
@@ -117,9 +128,9 @@ def fit_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text"
                  sample: int = SAMPLE, lexicon_size: int = LEXICON) -> ToxicityModel:
     """Learn from documents whose ``label`` is 0 or 1; other rows are ignored.
 
-    At most ``sample`` documents are used. A word joins the lexicon if it is in at least 5
-    toxic documents of the sample and clearly more often there than in others. Needs some
-    documents of either label.
+    At most ``sample`` documents are used. A word or word beginning joins the lexicon if it
+    is in at least 4 and 2% of the toxic documents of the sample, and clearly more often
+    there than in others. Needs some documents of either label.
     """
     spark = labelled.sparkSession
     ship_package(spark)
@@ -134,7 +145,8 @@ def fit_toxicity(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text"
         raise ValueError("learning toxicity needs documents labelled 0 and documents labelled 1")
     by_word = rows.select("text", "label").mapInPandas(_words_by_label, "word string, toxic long, other long")
     odds = (F.col("toxic") + 0.5) / sizes[1.0] / ((F.col("other") + 0.5) / sizes[0.0])
-    known = by_word.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where("toxic >= 5")
+    known = by_word.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where(
+        F.col("toxic") >= max(4, 0.02 * sizes[1.0]))
     lexicon = frozenset(r[0] for r in known.where(odds >= 4).orderBy(F.desc(F.col("toxic") * F.log(odds)), "word")
                         .limit(lexicon_size).collect())
     table = stage(_feature_rows(rows, "text", ("label", "calibrates"), lexicon).coalesce(4), "features")
