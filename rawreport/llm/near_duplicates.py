@@ -215,12 +215,13 @@ def near_duplicates(
         "signatures",
     )
     members = described.where("hash is null").select("doc_id", "n", "set", "known")
-    signs = described.where("hash is not null").select("hash", "set")
+    # Dealt out once, by hash, for both the count and the join with it.
+    signs = described.where("hash is not null").select("hash", "set").repartition("hash")
 
     repeated = signs.groupBy("hash").agg(
         F.min("set").alias("lo"), F.max("set").alias("hi"), F.bool_or(F.col("set").isNull()).alias("common")
     ).where("common or lo < hi").select("hash")
-    elsewhere = signs.where("set is not null").join(repeated, "hash").groupBy("set").agg(F.count(F.lit(1)).alias("met"))
+    elsewhere = signs.join(repeated.hint("merge"), "hash").groupBy("set").agg(F.count(F.lit(1)).alias("met"))
     sets = members.where("n > 0").groupBy("set").agg(
         F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), F.max("known").alias("known"))
     least = F.ceil(F.col("n") * percent / 100)
@@ -232,10 +233,10 @@ def near_duplicates(
     )
 
     whole = stage(
-        rows.join(left.select("doc_id", F.col("set").alias("wanted")), rows["doc_id"].eqNullSafe(left["doc_id"]))
+        rows.join(left.select("doc_id", F.col("set").alias("wanted")).hint("merge"), rows["doc_id"].eqNullSafe(left["doc_id"]))
         .select("wanted", "text")
         .mapInArrow(partial(_whole_sets, size=size), "set long, wanted long, hashes binary")
-        .where("set = wanted").dropDuplicates(["set"]).select("set", "hashes"),
+        .where("set = wanted").select("set", "hashes"),
         "sets",
     )
     roots = stage(_blocks(whole, percent), "blocks")
@@ -249,30 +250,30 @@ def near_duplicates(
 
 
 def _signature_rows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """A row per signature hash of a set, with the signature's length ``all`` and, in ``kept``,
+    how many of its rarest hashes are enough to share one with any partner."""
     for batch in batches:
-        signs = [signature(np.frombuffer(h, np.uint64), percent) for h in batch.column(1).to_pylist()]
-        n = [len(s) for s in signs]
-        # Of n hashes that share k with a partner's, the rarest n - k + 1 share one.
-        size = batch.column(1).to_pylist()
-        kept = [len(s) - signature_shares(required(len(h) // 8, percent), percent) + 1 for s, h in zip(signs, size, strict=True)]
+        sets = [np.frombuffer(h, np.uint64) for h in batch.column(1).to_pylist()]
+        signs = [signature(s, percent) for s in sets]
+        length = np.array([len(s) for s in signs], np.int64)
+        kept = [len(s) - signature_shares(required(len(h), percent), percent) + 1 for s, h in zip(signs, sets, strict=True)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(batch.column(0).to_numpy(zero_copy_only=False), n)),
+            [pa.array(np.repeat(batch.column(0).to_numpy(zero_copy_only=False), length)),
              pa.array(np.concatenate([np.zeros(0, np.uint64), *signs]).view(np.int64)),
-             pa.array(np.repeat(np.array(kept, np.int64), n))],
-            ["set", "hash", "kept"],
+             pa.array(np.repeat(length, length)), pa.array(np.repeat(np.array(kept, np.int64), length))],
+            ["set", "hash", "all", "kept"],
         )
 
 
 def _blocks(whole: DataFrame, percent: int) -> DataFrame:
     """``[set, root]``: which sets may link, directly or in steps."""
-    signs = stage(whole.mapInArrow(partial(_signature_rows, percent=percent), "set long, hash long, kept long"), "incidence")
+    signs = stage(
+        whole.mapInArrow(partial(_signature_rows, percent=percent), "set long, hash long, all long, kept long"), "incidence")
     counts = signs.groupBy("hash").agg(F.count(F.lit(1)).alias("sets"), F.min("set").alias("hub")).where("sets > 1")
-    met = signs.join(counts, "hash")
-    # Hashes that no other set has are the rarest of all and come first.
-    totals = signs.groupBy("set").agg(F.count(F.lit(1)).alias("all"))
-    ranked = met.groupBy("set").agg(
-        F.max("kept").alias("kept"), F.array_sort(F.collect_list(F.struct("sets", "hash", "hub"))).alias("hashes"))
-    ties = ranked.join(totals, "set").select(
+    ranked = signs.join(counts, "hash").groupBy("set", "all", "kept").agg(
+        F.array_sort(F.collect_set(F.struct("sets", "hash", "hub"))).alias("hashes"))
+    # Hashes that no other set has are the rarest of all and come before these.
+    ties = ranked.select(
         "set", F.explode(F.expr("slice(hashes, 1, greatest(0, int(kept - (all - size(hashes)))))")).alias("tie"))
     return components(ties.select("set", F.col("tie.hub").alias("hub")), "set", "hub").withColumnRenamed("node", "set")
 
@@ -281,15 +282,13 @@ def _links(whole: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """``[a, b]``: enough links between sets to connect every class."""
     sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("sets")).withColumn(
         "cuts", F.ceil(F.col("sets") / BLOCK).cast("int"))
-    placed = whole.join(roots, "set").join(sizes, "root").withColumn("cut", F.expr("int(pmod(xxhash64(set), cuts))"))
+    placed = roots.join(sizes, "root").withColumn("cut", F.expr("int(pmod(xxhash64(set), cuts))"))
     # Tile (i, j) compares cut i with cut j; a cut meets itself in tile (i, i).
     tiles = F.expr("""transform(sequence(0, cuts - 1), other -> struct(
         least(cut, other) * bigint(cuts) + greatest(cut, other) as tile, int(cut > other) as side))""")
-    spread = placed.select("root", "set", "hashes", "cuts", F.explode(tiles).alias("t")).select(
-        "root", "set", "hashes", "t.tile", "t.side",
-        F.when(F.col("cuts") > 1, F.xxhash64("root", "t.tile")).otherwise(F.lit(None)).alias("own"))
     total = sizes.where("cuts = 1").agg(F.coalesce(F.sum("sets"), F.lit(0))).first()[0]
     pools = max(1, total // BLOCK)
-    task = F.coalesce("own", F.pmod(F.xxhash64("root"), F.lit(pools)))
-    return spread.withColumn("task", task).groupBy("task").applyInPandas(
-        lambda block: _multiply(block, percent), "a long, b long")
+    task = F.when(F.col("cuts") > 1, F.xxhash64("root", "t.tile")).otherwise(F.pmod(F.xxhash64("root"), F.lit(pools)))
+    places = placed.select("set", "root", "cuts", F.explode(tiles).alias("t")).select(
+        "set", "root", "t.tile", "t.side", task.alias("task"))
+    return whole.join(places, "set").groupBy("task").applyInPandas(lambda block: _multiply(block, percent), "a long, b long")
