@@ -1,7 +1,7 @@
 """Remove lines that repeat, word for word or nearly, across or within documents.
 
-Only built-in Spark functions run here. A line's SimHash is the majority vote of its word
-hashes, bit by bit. Lines that differ little agree in most bits, so some of the four
+Only built-in Spark functions run here. A line's SimHash is the majority vote, bit by bit, of
+a sample of its word hashes. Lines that differ little agree in most bits, so some of the four
 blocks of bits tend to be equal, and lines meet by those blocks.
 """
 
@@ -18,33 +18,29 @@ from rawreport.operators.staging import stage
 MIN_WORDS = 5
 PERCENT = 80
 BLOCKS = 4
+#: Unrelated lines differ in about half of the 60 bits. Lines that differ in more than this are not compared.
+NEAR_BITS = 18
 
-#: A SimHash has 60 bits. Their votes are summed three to a long, 20 bits apart.
-_SUMS = 20
-_LANES = sum(1 << (_SUMS * lane) for lane in range(3))
+#: Words that vote: the votes for a bit then fit in four bits, fifteen to a long.
+VOTERS = 15
+_LANES = int("1" * 15, 16)
 
 
-def simhash(hashes: Column) -> Column:
-    """60-bit SimHash of an array of word hashes: a bit is set if most of them have it.
-
-    Exact for up to 1,048,575 words; more overflow into neighbouring votes, which can hide
-    a likeness but never invents one, since candidates are checked word by word.
-    """
-    none = F.struct(*(F.lit(0).cast("long").alias(f"v{i}") for i in range(_SUMS)))
+def simhash(voters: Column) -> Column:
+    """60-bit SimHash of up to 15 word hashes: a bit is set if most of them have it."""
+    # Counting starts so high that a majority reaches 8, the top bit of a lane.
+    start = F.lit(_LANES) * (7 - F.floor(F.size(voters) / 2))
+    none = F.struct(*(start.alias(f"v{i}") for i in range(4)))
 
     def add(votes: Column, word: Column) -> Column:
         return F.struct(*(
-            (votes[f"v{i}"] + F.shiftrightunsigned(word, i).bitwiseAND(F.lit(_LANES))).alias(f"v{i}")
-            for i in range(_SUMS)))
+            (votes[f"v{i}"] + F.shiftrightunsigned(word, i).bitwiseAND(F.lit(_LANES))).alias(f"v{i}") for i in range(4)))
 
     def decide(votes: Column) -> Column:
-        bits = [
-            F.when(2 * F.shiftrightunsigned(votes[f"v{i}"], _SUMS * lane).bitwiseAND(F.lit((1 << _SUMS) - 1))
-                   > F.size(hashes), F.lit(1 << (i + _SUMS * lane))).otherwise(F.lit(0).cast("long"))
-            for i in range(_SUMS) for lane in range(3)]
+        bits = [F.shiftleft(F.shiftrightunsigned(votes[f"v{i}"], 3).bitwiseAND(F.lit(_LANES)), i) for i in range(4)]
         return reduce(lambda a, b: a.bitwiseOR(b), bits)
 
-    return F.aggregate(hashes, none, add, decide)
+    return F.aggregate(voters, none, add, decide)
 
 
 def similar(a: Column, b: Column, percent: int) -> Column:
@@ -56,19 +52,18 @@ def similar(a: Column, b: Column, percent: int) -> Column:
 def line_table(rows: DataFrame, min_words: int) -> DataFrame:
     """A row per line of ``min_words`` words or more: where it stands and what it says.
 
-    Lines are compared by their letters and digits in lower case. ``line`` is the hash of
-    that form, ``code`` has one of 127 characters for each word.
+    Words are runs of letters and digits in lower case. ``line`` is the hash of them all,
+    ``code`` has one of 127 characters for each.
     """
-    plain = F.trim(F.regexp_replace(F.lower("say"), r"[^\p{L}\p{N}]+", " "))
-    hashes = F.transform(F.split("plain", " "), lambda word: F.xxhash64(word))
+    words = F.array_remove(F.split(F.lower("say"), r"[^\p{L}\p{N}]+"), "")
     return (
         rows.select("_row", "_id", F.posexplode(F.split("_text", "\n")).alias("pos", "say"))
-        .select("_row", "_id", "pos", plain.alias("plain"))
-        .select("_row", "_id", "pos", F.xxhash64("plain").alias("line"), hashes.alias("hashes"))
+        .select("_row", "_id", "pos", F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"))
         .where(F.size("hashes") >= min_words)
+        .select("_row", "_id", "pos", "hashes", F.slice(F.array_sort(F.array_distinct("hashes")), 1, VOTERS).alias("voters"))
         .select(
-            "_row", "_id", "pos", "line", simhash(F.col("hashes")).alias("simhash"),
-            F.array_min("hashes").alias("least"),
+            "_row", "_id", "pos", F.xxhash64("hashes").alias("line"), simhash(F.col("voters")).alias("simhash"),
+            F.get("voters", F.lit(0)).alias("least"),
             F.array_join(F.transform("hashes", lambda h: F.char(F.pmod(h, F.lit(127)) + 1)), "").alias("code"))
     )
 
@@ -81,7 +76,7 @@ def near_lines(lines: DataFrame, percent: int) -> DataFrame:
     compared with the most copied one only, so a bucket of any size gives less than one
     candidate a line.
     """
-    width = 3 * _SUMS // BLOCKS
+    width = 60 // BLOCKS
     blocks = F.array(*(
         F.xxhash64(F.lit(i), F.shiftright("simhash", i * width).bitwiseAND(F.lit((1 << width) - 1)), "least")
         for i in range(BLOCKS)))
@@ -89,9 +84,11 @@ def near_lines(lines: DataFrame, percent: int) -> DataFrame:
     hubs = keys.groupBy("key").agg(F.max(F.struct("copies", "line")).alias("hub"), F.min("line").alias("lo"),
                                    F.max("line").alias("hi")).where("lo < hi").select("key", F.col("hub.line").alias("other"))
     pairs = keys.join(hubs, "key").where("line <> other").select("line", "other").distinct()
-    codes = lines.select("line", "code")
+    codes = lines.select("line", "code", "simhash")
+    others = lines.select(F.col("line").alias("other"), F.col("code").alias("other_code"), F.col("simhash").alias("bits"))
     return (
-        pairs.join(codes, "line").join(codes.select(F.col("line").alias("other"), F.col("code").alias("other_code")), "other")
+        pairs.join(codes, "line").join(others, "other")
+        .where(F.bit_count(F.col("simhash").bitwiseXOR(F.col("bits"))) <= NEAR_BITS)
         .where(similar(F.col("code"), F.col("other_code"), percent)).select("line", "other")
     )
 
