@@ -22,7 +22,7 @@ from rawreport.session import ship_package
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST = 3.0
 #: Documents that one task pairs off in a row, and open documents that meet in one at the next level.
-GROUP, FAN_IN = 20_000, 64
+GROUP, FAN_IN = 2_000, 64
 
 #: Fractions of a word below this are rounding errors.
 ROUNDING = 1e-6
@@ -130,7 +130,7 @@ def mix_sources(
     source of its own; texts without words get no copies. Reruns agree, as chance comes
     from seeds fixed by group. One row per source reaches the driver, no document does.
 
-    Documents are paired in groups of about 20,000, so a large source is dealt to many
+    Documents are paired in groups of about 2,000, so a large source is dealt to many
     tasks. Each group leaves one open document, and those meet 64 groups at a time.
     """
     ship_package(docs.sparkSession)
