@@ -3,12 +3,12 @@
 from rawreport.operators.relational import (
     HOT_KEY_ROWS,
     GateError,
-    bounded_broadcast,
     copies_of,
-    fits_broadcast,
     keep_groups,
     multiset_difference,
+    number_rows,
     require_empty,
+    row_number_of,
     split_hot_keys_join,
     top_per_group,
     top_with_ties,
@@ -17,12 +17,12 @@ from rawreport.operators.relational import (
 __all__ = [
     "HOT_KEY_ROWS",
     "GateError",
-    "bounded_broadcast",
     "copies_of",
-    "fits_broadcast",
     "keep_groups",
     "multiset_difference",
+    "number_rows",
     "require_empty",
+    "row_number_of",
     "split_hot_keys_join",
     "top_per_group",
     "top_with_ties",

@@ -21,23 +21,25 @@ class GateError(RuntimeError):
         self.count = count
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (one small ``limit`` job)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+HOT_KEY_ROWS = 1_000_000
+# Keys are split so coarsely that at most this many are hot, however large the input.
+HOT_KEYS = 10_000
+
+# A number that rows got where they were read, to deal the rows of a hot key out by.
+ROW_NUMBER = "_row_number"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Hint a broadcast of ``df`` only after checking it has at most ``max_rows`` rows.
+def number_rows(rows: DataFrame) -> DataFrame:
+    """Give rows the number by which ``split_hot_keys_join`` deals them out.
 
-    The check runs one small job (``limit(max_rows + 1).count()``). A larger input is
-    returned unchanged, so the join falls back to a shuffle join (which adaptive
-    execution may still turn into a broadcast from measured sizes).
+    Call it on a table as read: there a task that runs again numbers its rows alike.
     """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return rows.withColumn(ROW_NUMBER, F.monotonically_increasing_id())
 
 
-HOT_KEY_ROWS = 1_000_000
-HOT_KEYS_MAX = 1_000_000
+def row_number_of(rows: DataFrame) -> list[str]:
+    """The row number as a list of columns to carry along, empty if ``rows`` has none."""
+    return [ROW_NUMBER] if ROW_NUMBER in rows.columns else []
 
 
 def split_hot_keys_join(
@@ -52,27 +54,24 @@ def split_hot_keys_join(
 
     ``sizes`` gives ``[key, n]``, the number (or an upper bound) of ``big`` rows per
     key, typically from an aggregate the plan computes anyway. A key with more than
-    ``rows_per_split`` rows is hot: its ``big`` rows get a salt in
-    ``[0, ceil(n / rows_per_split))`` and its ``small`` rows are repeated once per salt,
-    so each (key, salt) pair is one ordinary join task. Every row is kept. There are at
-    most (total rows / ``rows_per_split``) hot keys; they are broadcast after a size
-    check, and when that check fails the join is left to adaptive skew handling.
+    ``rows_per_split`` rows, or a ten-thousandth of all if that is more, is hot: its
+    ``big`` rows get a salt and its ``small`` rows are repeated once per salt, so each
+    (key, salt) pair is one ordinary join task. Every row is kept, and at most 10,000 hot
+    keys are broadcast. The salt follows from the row number that ``number_rows`` gave, or
+    else from the row's values, so a task that runs again deals its rows out alike.
     ``how`` is ``inner`` or ``left_semi``.
     """
-    out_cols = list(big.columns)
+    out_cols = [c for c in big.columns if c != ROW_NUMBER]
     if how != "left_semi":
         out_cols += [c for c in small.columns if c != key]
-    hot = sizes.where(F.col("n") > rows_per_split).select(
-        key, F.ceil(F.col("n") / rows_per_split).cast("int").alias("_splits")
+    total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    per_split = max(rows_per_split, -(-total // HOT_KEYS))
+    hot = F.broadcast(
+        sizes.where(F.col("n") > per_split).select(key, F.ceil(F.col("n") / per_split).cast("int").alias("_splits"))
     )
-    if not fits_broadcast(hot, HOT_KEYS_MAX):
-        return big.join(small, key, how).select(*out_cols)
-    hot = F.broadcast(hot)
+    number = F.col(ROW_NUMBER) if row_number_of(big) else F.xxhash64(*big.columns)
     salted_big = big.join(hot, key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.monotonically_increasing_id(), F.col("_splits")).cast("int")
-        ),
+        "_salt", F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(F.pmod(number, F.col("_splits")).cast("int"))
     ).drop("_splits")
     salted_small = small.join(hot, key, "left").withColumn(
         "_salt",
@@ -111,7 +110,7 @@ def keep_groups(
         .select(key, "n"),
         "group_sizes",
     )
-    return split_hot_keys_join(rows, counts.select(key), key, counts, "left_semi", rows_per_split)
+    return split_hot_keys_join(number_rows(rows), counts.select(key), key, counts, "left_semi", rows_per_split)
 
 
 def top_per_group(

@@ -10,7 +10,7 @@ Two profiles read raw results differently and are kept apart on purpose:
   negative, unreadable text counts as a bad result but is never listed, and tests are
   reported by code. Patients with fewer than two results are dropped first.
 
-The test catalogue is small and fixed, so it is broadcast after its size is checked.
+The test catalogue is small, so Spark broadcasts it by its size in bytes.
 Per-patient counts are partial aggregates, staged once and joined back rather than
 windows. The counts also mark patients with very many rows, whose rows the final
 join spreads over several tasks (``split_hot_keys_join``), so no patient has to fit
@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from rawreport.functions import is_number, starts_with_any, to_number
 from rawreport.operators import (
     HOT_KEY_ROWS,
-    bounded_broadcast,
     copies_of,
     keep_groups,
     multiset_difference,
+    number_rows,
+    row_number_of,
     split_hot_keys_join,
 )
 from rawreport.operators.staging import stage
@@ -54,13 +55,6 @@ REPORT_WIDTHS = {"phone": 20, "name": 100, "test": 20, "verdict": 50}
 REPORT_DDL = "phone VARCHAR(20), name VARCHAR(100), test VARCHAR(20), verdict VARCHAR(50)"
 REPORT_COLUMNS = ["phone", "name", "test", "verdict"]
 
-CATALOGUE_MAX_ROWS = 100_000
-
-
-def _catalogue(tests: DataFrame) -> DataFrame:
-    return bounded_broadcast(tests, CATALOGUE_MAX_ROWS)
-
-
 # ---------------------------------------------------------------- verdict expressions
 
 
@@ -125,6 +119,7 @@ def conform(results: DataFrame) -> DataFrame:
         F.col("patient_id").cast("bigint").alias("patient_id"),
         F.col("test_id").cast("string").alias("test_id"),
         F.coalesce(F.translate(F.col("value").cast("string"), ",", "."), F.lit("nan")).alias("value"),
+        *row_number_of(results),
     )
 
 
@@ -139,7 +134,7 @@ def classify_strict(normalized: DataFrame, tests: DataFrame) -> DataFrame:
     ``[patient_id, test_id, test_name, value, min_value, max_value, verdict]``;
     results of unknown tests are dropped and a repeated id doubles its results.
     """
-    cat = _catalogue(
+    cat = (
         tests.select(
             F.col("id").alias("test_id"),
             F.col("name").alias("test_name"),
@@ -156,6 +151,7 @@ def classify_strict(normalized: DataFrame, tests: DataFrame) -> DataFrame:
         "min_value",
         "max_value",
         strict_verdict(F.col("value"), F.col("min_value"), F.col("max_value")).alias("verdict"),
+        *row_number_of(normalized),
     )
 
 
@@ -189,9 +185,13 @@ def summary_strict(classified: DataFrame, min_bad: int = 2) -> DataFrame:
     )
 
 
-def _qualified(summary: DataFrame) -> DataFrame:
-    """Staged ``[patient_id, n]`` of qualifying patients, ``n`` their bad-row count."""
-    return stage(summary.select("patient_id", F.col("n_bad").alias("n")), "qualified_patients")
+def _qualified(classified: DataFrame, bad: Column, min_bad: int) -> DataFrame:
+    """Staged ``[patient_id, n]`` of patients with ``min_bad`` bad rows or more, ``n`` their number.
+
+    Only bad rows are grouped.
+    """
+    counts = classified.where(F.col("patient_id").isNotNull() & bad).groupBy("patient_id").agg(F.count(F.lit(1)).alias("n"))
+    return stage(counts.where(F.col("n") >= min_bad), "qualified_patients")
 
 
 def _flag(abnormal: DataFrame, qualified: DataFrame, rows_per_split: int) -> DataFrame:
@@ -223,7 +223,7 @@ def flag_strict(
     classified: DataFrame, min_bad: int = 2, test_column: str = "test_name", rows_per_split: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """``[patient_id, test, verdict]``: abnormal rows of qualifying patients."""
-    qualified = _qualified(summary_strict(classified, min_bad))
+    qualified = _qualified(classified, F.col("verdict").isin(*ABNORMAL), min_bad)
     return _flag(_abnormal(classified), qualified, rows_per_split).select(
         "patient_id", F.col(test_column).alias("test"), "verdict"
     )
@@ -237,7 +237,7 @@ def strict_report_rows(
     rows_per_split: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """``[phone, name, test, verdict]`` from strict-classified rows."""
-    qualified = _qualified(summary_strict(classified, min_bad))
+    qualified = _qualified(classified, F.col("verdict").isin(*ABNORMAL), min_bad)
     return _report_rows(_abnormal(classified), qualified, patients, test_column, rows_per_split)
 
 
@@ -255,7 +255,7 @@ def report_strict(
     rows_per_split: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Strict report: abnormal results by test name of patients with ``min_bad`` or more."""
-    return strict_report_rows(decode_strict(results, tests), patients, min_bad, rows_per_split=rows_per_split)
+    return strict_report_rows(decode_strict(number_rows(results), tests), patients, min_bad, rows_per_split=rows_per_split)
 
 
 # ---------------------------------------------------------------- lenient profile
@@ -272,6 +272,7 @@ def normalize_lenient(rows: DataFrame) -> DataFrame:
         F.col("patient_id").cast("bigint").alias("patient_id"),
         "test_id",
         lenient_value(F.col("value").cast("string")).alias("value"),
+        *row_number_of(rows),
     )
 
 
@@ -289,13 +290,14 @@ def catalogue_first_match(tests: DataFrame) -> DataFrame:
 
 def classify_lenient(normalized: DataFrame, tests: DataFrame) -> DataFrame:
     """``[patient_id, test_id, value, verdict]``: one verdict per row, none dropped."""
-    cat = _catalogue(catalogue_first_match(tests).withColumnRenamed("id", "test_id"))
+    cat = catalogue_first_match(tests).withColumnRenamed("id", "test_id")
     joined = normalized.join(cat, "test_id", "left")
     return joined.select(
         "patient_id",
         "test_id",
         "value",
         lenient_verdict(F.col("value"), F.col("min_value"), F.col("max_value")).alias("verdict"),
+        *row_number_of(normalized),
     )
 
 
@@ -314,7 +316,7 @@ def summary_lenient(classified: DataFrame, min_bad: int = 2) -> DataFrame:
 
 def flag_abnormal(classified: DataFrame, min_bad: int = 2, rows_per_split: int = HOT_KEY_ROWS) -> DataFrame:
     """``[patient_id, test_id, verdict]``: listed abnormal rows of qualifying patients."""
-    qualified = _qualified(summary_lenient(classified, min_bad))
+    qualified = _qualified(classified, is_bad_lenient(F.col("verdict")), min_bad)
     return _flag(_abnormal(classified), qualified, rows_per_split).select("patient_id", "test_id", "verdict")
 
 
@@ -336,26 +338,40 @@ def report_lenient(
     When ``min_results <= min_bad`` the early size filter cannot change the report
     (every qualifying patient has at least ``min_bad`` rows), so its shuffle is skipped.
     """
-    rows = min_tests(results, min_results) if min_results > min_bad else results
+    rows = min_tests(results, min_results) if min_results > min_bad else number_rows(results)
     classified = classify_lenient(normalize_lenient(rows.where(F.col("patient_id").isNotNull())), tests)
-    qualified = _qualified(summary_lenient(classified, min_bad))
+    qualified = _qualified(classified, is_bad_lenient(F.col("verdict")), min_bad)
     return _report_rows(_abnormal(classified), qualified, patients, "test_id", rows_per_split)
 
 
 def unknown_numeric_tests(normalized: DataFrame, tests: DataFrame) -> DataFrame:
     """Normalised numeric rows whose test id equals no catalogue id (lenient job error)."""
-    ids = _catalogue(tests.select(F.col("id").alias("test_id")).distinct())
+    ids = tests.select(F.col("id").alias("test_id")).distinct()
     return normalized.where(is_number(F.col("value"))).join(ids, "test_id", "left_anti").select(
         "patient_id", "test_id", "value"
     )
 
 
+def blocking_numbers(results: DataFrame, tests: DataFrame, min_results: int = 2) -> DataFrame:
+    """Numbers for unknown tests of patients with ``min_results`` rows, which block the lenient job.
+
+    The few such numbers are found first, so only their patients' rows are counted.
+    """
+    unknown = unknown_numeric_tests(normalize_lenient(results), tests)
+    patients = (
+        results.select(F.col("patient_id").cast("bigint").alias("patient_id"))
+        .join(unknown.select("patient_id").distinct(), "patient_id", "left_semi")
+        .groupBy("patient_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_results)
+    )
+    return unknown.join(patients, "patient_id", "left_semi").select("patient_id", "test_id", "value")
+
+
 # ---------------------------------------------------------------- checks and reviews
 
 
 def unknown_tests(results: DataFrame, tests: DataFrame) -> DataFrame:
     """``[test_id, n_rows]``: submitted codes equal to no catalogue id, NULL included."""
-    ids = _catalogue(tests.select(F.col("id").alias("test_id")).distinct())
+    ids = tests.select(F.col("id").alias("test_id")).distinct()
     counts = results.groupBy("test_id").agg(F.count(F.lit(1)).alias("n_rows"))
     return counts.join(ids, "test_id", "left_anti")
 
@@ -421,7 +437,7 @@ def catalogue_problems(tests: DataFrame) -> DataFrame:
 
 def value_percentiles(results: DataFrame, tests: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """``[test_id, n_values, p025, p50, p975]`` of numeric conformed results per known test."""
-    ids = _catalogue(tests.select(F.col("id").alias("test_id")).distinct())
+    ids = tests.select(F.col("id").alias("test_id")).distinct()
     numbers = (
         conform(results)
         .where(is_number(F.col("value")))
@@ -463,7 +479,7 @@ def profile_diff(results: DataFrame, tests: DataFrame) -> DataFrame:
         .select(F.col("id").alias("test_id"), F.col("min_value").cast("double").alias("mn"),
                 F.col("max_value").cast("double").alias("mx"))
     )
-    rows = results.join(_catalogue(unique), "test_id")
+    rows = results.join(unique, "test_id")
     raw = F.col("value").cast("string")
     strict_v = strict_value(F.coalesce(F.translate(raw, ",", "."), F.lit("nan")))
     lenient_v = lenient_value(raw)
@@ -480,7 +496,7 @@ def profile_diff(results: DataFrame, tests: DataFrame) -> DataFrame:
 
 def profiles_side_by_side(results: DataFrame, tests: DataFrame, patients: DataFrame) -> DataFrame:
     """Tuples ``(phone, name, test_id, verdict)`` whose copies differ between profiles."""
-    strict_rows = strict_report_rows(decode_strict(results, tests), patients, test_column="test_id")
+    strict_rows = strict_report_rows(decode_strict(number_rows(results), tests), patients, test_column="test_id")
     lenient_rows = report_lenient(results, tests, patients)
     cols = ["phone", "name", "test_id", "verdict"]
     return multiset_difference(
@@ -498,3 +514,33 @@ def abnormal_panel(report: DataFrame) -> DataFrame:
     return report.groupBy("phone", "name").agg(
         F.count(F.lit(1)).alias("n_abnormal"), F.sort_array(F.collect_set(item)).alias("tests")
     )
+
+
+def abnormal_rates_lenient(classified: DataFrame) -> DataFrame:
+    """Per test code: result rows, bad ones, listed abnormal ones, and their shares."""
+    counts = classified.groupBy("test_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(is_bad_lenient(F.col("verdict")), 1)).alias("n_bad"),
+        F.count(F.when(F.col("verdict").isin(*ABNORMAL), 1)).alias("n_abnormal"))
+    return counts.select("*", (F.col("n_bad") / F.col("n_rows")).alias("bad_rate"),
+                         (F.col("n_abnormal") / F.col("n_rows")).alias("abnormal_rate"))
+
+
+def abnormal_test_pairs(classified: DataFrame) -> DataFrame:
+    """``[test_a, test_b, n_both, n_a, n_b]``: patients with both tests abnormal, and with each.
+
+    A patient's tests are a set no larger than the catalogue, so pairs stay few.
+    """
+    tests = _abnormal(classified).groupBy("patient_id").agg(F.sort_array(F.collect_set("test_id")).alias("tests"))
+    tests = stage(tests.groupBy("tests").agg(F.count(F.lit(1)).alias("n")), "abnormal_tests")
+    single = tests.select(F.explode("tests").alias("test"), "n").groupBy("test").agg(F.sum("n").alias("n"))
+    pairs = (
+        tests.select("tests", "n", F.explode("tests").alias("test_a"))
+        .select("test_a", F.explode("tests").alias("test_b"), "n").where("test_a < test_b")
+        .groupBy("test_a", "test_b").agg(F.sum("n").alias("n_both"))
+    )
+    return (
+        pairs.join(single.select(F.col("test").alias("test_a"), F.col("n").alias("n_a")), "test_a")
+        .join(single.select(F.col("test").alias("test_b"), F.col("n").alias("n_b")), "test_b")
+        .select("test_a", "test_b", "n_both", "n_a", "n_b")
+    )

@@ -1,5 +1,5 @@
 """Laboratory reports over a folder of Parquet tables (``lab_results``, ``lab_tests``,
-``patients``). Each function takes ``(spark, data_dir)`` and returns a lazy DataFrame.
+``patients``). Each function takes ``(spark, data_dir)`` and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -104,11 +104,7 @@ def lab_report_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lab_unknown_numeric_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric results for codes missing from the catalogue (the lenient job's error)."""
-    normalized = lab.normalize_lenient(lab.min_tests(_results(spark, data_dir)))
-    return lab.unknown_numeric_tests(normalized, _tests(spark, data_dir))
-
-
-# ---- checks and reviews
+    return lab.blocking_numbers(_results(spark, data_dir), _tests(spark, data_dir))
 
 
 def lab_unknown_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,3 +165,13 @@ def lab_profiles_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
 def lab_patient_abnormal_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per reported contact with the sorted list of abnormal tests."""
     return lab.abnormal_panel(lab_report_strict(spark, data_dir))
+
+
+def lab_abnormal_rate_by_test_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of bad and of listed abnormal results per test code, the lenient way."""
+    return lab.abnormal_rates_lenient(lab_classify_lenient(spark, data_dir))
+
+
+def lab_abnormal_test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which two tests are abnormal in the same patients, the strict way."""
+    return lab.abnormal_test_pairs(lab_classify_strict(spark, data_dir))

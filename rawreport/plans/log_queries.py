@@ -160,3 +160,13 @@ def log_first_visits_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_hourly_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched rows per request hour and region (lines with invalid times left out)."""
     return weblog.hourly_hits(*_inputs(spark, data_dir))
+
+
+def log_top_browser_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most popular browser or tied browsers per region and week."""
+    return weblog.top_browsers_weekly(*_inputs(spark, data_dir))
+
+
+def log_errors_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of failed requests per page."""
+    return weblog.errors_by_page(read_table(spark, data_dir, "log_raw"))

@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rawreport.functions import browser_token, char_count, field, field_count, is_ts14, parse_ts14
+from rawreport.operators.staging import stage
 from rawreport.operators import (
     HOT_KEY_ROWS,
     copies_of,
-    fits_broadcast,
     split_hot_keys_join,
     top_per_group,
     top_with_ties,
@@ -218,25 +218,31 @@ def top_browsers_daily(log_raw: DataFrame, ip_raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_browser_usage(
-    log_raw: DataFrame, ip_raw: DataFrame, rsd: float = 0.01, dim_max_rows: int = 1_000_000
-) -> DataFrame:
+def top_browsers_weekly(log_raw: DataFrame, ip_raw: DataFrame) -> DataFrame:
+    """``[week_start, region, browser, use_count]``: top browsers per region and week from Monday.
+
+    A visitor counts once a week; lines with invalid times form a week of their own (NULL).
+    """
+    visitors = log_raw.where(F.col("data").isNotNull()).select(
+        F.date_trunc("week", parse_ts14(field("data", 4))).cast("date").alias("week_start"),
+        field("data", 1).alias("ip"), browser_token(field("data", 8)).alias("browser"),
+    ).distinct()
+    usage = visitors.join(ip_dimension(ip_raw).select("ip", "region"), "ip").groupBy("week_start", "region", "browser").agg(
+        F.count(F.lit(1)).alias("use_count"))
+    return top_with_ties(usage, ["week_start", "region"], F.desc("use_count")).select(
+        "week_start", "region", "browser", "use_count")
+
+
+def approx_browser_usage(log_raw: DataFrame, ip_raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``[region, browser, approx_count]``: HyperLogLog++ estimates of distinct IPs.
 
-    When the IP dimension is proven small it is broadcast, every line is tagged with
-    its region in the scan, and each map task builds one sketch per (region, browser):
-    only sketches are shuffled. Otherwise the lines are first reduced to distinct
-    (IP, browser) pairs by partial aggregation, so no plan shuffles every line.
+    Lines are first reduced to distinct (IP, browser) pairs by partial aggregation, so
+    no plan shuffles every line and a busy IP is one row.
     """
-    dim = ip_dimension(ip_raw).select("ip", "region")
-    lines = log_raw.select(
+    pairs = log_raw.where(F.col("data").isNotNull()).select(
         field("data", 1).alias("ip"), browser_token(field("data", 8)).alias("browser")
-    ).where(F.col("ip").isNotNull())
-    if fits_broadcast(dim, dim_max_rows):
-        tagged = lines.join(F.broadcast(dim), "ip")
-    else:
-        tagged = lines.distinct().join(dim, "ip")
-    return tagged.groupBy("region", "browser").agg(
+    ).distinct()
+    return pairs.join(ip_dimension(ip_raw).select("ip", "region"), "ip").groupBy("region", "browser").agg(
         F.approx_count_distinct("ip", rsd).cast("bigint").alias("approx_count")
     )
 
@@ -352,16 +358,33 @@ def first_visits_daily(log_raw: DataFrame, ip_raw: DataFrame) -> DataFrame:
     )
 
 
+def errors_by_page(log_raw: DataFrame) -> DataFrame:
+    """``[page, n_lines, n_client_errors, n_server_errors, error_rate]`` over all lines.
+
+    A page is a link without its query; 4xx and 5xx statuses are errors.
+    """
+    status = field("data", 6)
+    counts = (
+        log_raw.where(F.col("data").isNotNull())
+        .select(F.substring_index(field("data", 5), "?", 1).alias("page"), status.alias("status"))
+        .groupBy("page").agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count(F.when(F.col("status").rlike("\\A4[0-9][0-9]\\z"), 1)).alias("n_client_errors"),
+            F.count(F.when(F.col("status").rlike("\\A5[0-9][0-9]\\z"), 1)).alias("n_server_errors"))
+    )
+    return counts.withColumn("error_rate", (F.col("n_client_errors") + F.col("n_server_errors")) / F.col("n_lines"))
+
+
 def top_ips(log_raw: DataFrame, n: int = 20) -> DataFrame:
     """``[ip, lines, share]``: the ``n`` busiest client IPs plus any tied with the n-th.
 
-    The n-th count comes from a distributed top-n (each partition keeps n rows) run as
-    a scalar subquery, so no window without a partition key is needed.
+    The log is read once, for the stored counts per IP. The n-th count comes from a
+    distributed top-n over them (each partition keeps n rows).
     """
     lines = log_raw.where(F.col("data").isNotNull()).select(field("data", 1).alias("ip"))
-    counts = lines.groupBy("ip").agg(F.count(F.lit(1)).alias("lines"))
+    counts = stage(lines.groupBy("ip").agg(F.count(F.lit(1)).alias("lines")), "lines_per_ip")
     nth = counts.orderBy(F.desc("lines")).limit(n).agg(F.min("lines")).scalar()
-    total = lines.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("lines")).scalar()
     return counts.where(F.col("lines") >= nth).select("ip", "lines", (F.col("lines") / total).alias("share"))
 
 

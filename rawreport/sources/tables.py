@@ -101,9 +101,13 @@ def save_if_missing(df: DataFrame, table: str) -> bool:
 
 
 def write_partitioned(df: DataFrame, table: str, column: str) -> None:
-    """Replace ``table`` with ``df`` partitioned by ``column`` (NULL has its own partition)."""
+    """Replace ``table`` with ``df`` partitioned by ``column`` (NULL has its own partition).
+
+    Rows are first gathered by partition value, so each gets a few files, not one from every
+    task; values with very many rows are still spread over several tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", column).write.mode("overwrite")
         .format("parquet")
         .partitionBy(column)
         .saveAsTable(table)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rawreport.functions import browser_token, field, instant_to_wall_clock, ts14_instant
-from rawreport.operators import bounded_broadcast
 from rawreport.operators.staging import stage
 from rawreport.plans import weblog
 from rawreport.sources.tables import local_path
@@ -27,17 +26,19 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "1 minute")
 
 
-LOOKUP_BROADCAST_ROWS = 5_000_000
+# Lines of one IP are dealt out to so many join tasks in every micro-batch.
+LOOKUP_COPIES = 8
 
 
-def _lookup(ip_raw: DataFrame, max_rows: int) -> DataFrame:
-    """Lookup lines for a stream-static join, broadcast when proven small.
+def _join_lookup(lines: DataFrame, ip_raw: DataFrame) -> DataFrame:
+    """Join ``[ip, line_hash, ...]`` with the lookup, a busy IP's lines in several tasks.
 
-    Adaptive execution does not run inside micro-batches, so a broadcast lookup is
-    what keeps a busy IP from landing in one join task; a larger lookup falls back
-    to a per-batch shuffle join.
+    The lookup is repeated once per salt, and a line's salt follows from its hash.
     """
-    return bounded_broadcast(weblog.lookup_lines(ip_raw), max_rows)
+    salts = F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1))).alias("salt")
+    lookup = weblog.lookup_lines(ip_raw).select("*", salts)
+    salted = lines.withColumn("salt", F.pmod("line_hash", F.lit(LOOKUP_COPIES)).cast("int")).drop("line_hash")
+    return salted.join(lookup, ["ip", "salt"]).drop("salt")
 
 
 def start_detail_stream(
@@ -47,7 +48,6 @@ def start_detail_stream(
     checkpoint: str,
     available_now: bool = True,
     interval: str | None = None,
-    lookup_broadcast_rows: int = LOOKUP_BROADCAST_ROWS,
 ) -> StreamingQuery:
     """Append enriched rows of arriving lines to Parquet files at ``table_path``.
 
@@ -55,7 +55,7 @@ def start_detail_stream(
     every batch lands exactly once.
     """
     parsed = weblog.parse_lines(lines).where(F.col("ip").isNotNull())
-    enriched = parsed.join(_lookup(ip_raw, lookup_broadcast_rows), "ip").select(
+    enriched = parsed.join(weblog.lookup_lines(ip_raw), "ip").select(
         "dt", "link", "user_agent", "region"
     )
     writer = enriched.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
@@ -142,7 +142,6 @@ def start_hourly_hits_stream(
     lateness: str = "4 days",
     available_now: bool = True,
     interval: str | None = None,
-    lookup_broadcast_rows: int = LOOKUP_BROADCAST_ROWS,
 ) -> StreamingQuery:
     """Hits per region and hour of request time, accepting lines up to ``lateness`` late.
 
@@ -152,11 +151,11 @@ def start_hourly_hits_stream(
     keeps the latest count per key. Lines with invalid times are left out.
     """
     parsed = lines.select(
-        field("data", 1).alias("ip"), ts14_instant(field("data", 4)).alias("event_time")
+        field("data", 1).alias("ip"), ts14_instant(field("data", 4)).alias("event_time"),
+        F.xxhash64("data").alias("line_hash"),
     ).where(F.col("ip").isNotNull() & F.col("event_time").isNotNull())
     counts = (
-        parsed.withWatermark("event_time", lateness)
-        .join(_lookup(ip_raw, lookup_broadcast_rows), "ip")
+        _join_lookup(parsed.withWatermark("event_time", lateness), ip_raw)
         .groupBy(F.window("event_time", "1 hour").alias("w"), "region")
         .agg(F.count(F.lit(1)).alias("hits"))
         .select(instant_to_wall_clock(F.col("w.start")).alias("window_start"), "region", "hits")

@@ -101,7 +101,7 @@ def test_top_browser_plan_reads_one_column_and_limits_windows(spark, sf):
 
 def test_lab_plan_prunes_unit_column(spark, sf):
     text = plan_text(lab_queries.lab_report_strict(spark, sf))
-    assert "unit" not in text.split("ReadSchema")[1] if "ReadSchema" in text else True
+    assert "ReadSchema:" in text
     assert all("unit:" not in part.split("]")[0] for part in text.split("ReadSchema:")[1:])
 
 
@@ -112,23 +112,10 @@ def test_results_do_not_depend_on_partitioning(spark, sf):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
-def test_broadcast_only_below_the_row_limit(spark):
-    from rawreport.operators import bounded_broadcast, fits_broadcast
-
-    small = spark.range(10)
-    assert fits_broadcast(small, 10) and not fits_broadcast(small, 9)
-
-    def hinted(df):
-        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-
-    assert hinted(bounded_broadcast(small, 10))
-    assert not hinted(bounded_broadcast(small, 9))
-
-
-def test_approx_usage_falls_back_to_distinct_pairs_for_a_large_dimension(spark, sf):
+def test_approx_usage_is_near_the_exact_counts(spark, sf):
     log_raw, ip_raw = read_table(spark, sf, "log_raw"), read_table(spark, sf, "ip_raw")
     exact = {(r[0], r[1]): r[2] for r in weblog.browser_usage(weblog.distinct_visitors(log_raw, ip_raw)).collect()}
-    approx = {(r[0], r[1]): r[2] for r in weblog.approx_browser_usage(log_raw, ip_raw, dim_max_rows=10).collect()}
+    approx = {(r[0], r[1]): r[2] for r in weblog.approx_browser_usage(log_raw, ip_raw).collect()}
     assert approx.keys() == exact.keys()
     assert all(within(approx[k], exact[k]) for k in exact)
 

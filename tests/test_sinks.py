@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rawreport.operators import GateError
 from rawreport.plans import lab, lab_jobs, log_jobs, weblog
 from rawreport.sources import fresh_database, jdbc, read_line_folders
-from rawreport.sources.workbooks import export_workbooks, latest_export
+from rawreport.sources.workbooks import export_workbooks
 from tests.helpers import local_rows
 from tests.test_lab_cases import inputs as lab_inputs
 from tests.test_weblog_cases import IPS, LOG, lines, log_line
@@ -53,8 +53,8 @@ def test_log_job_fails_before_writing_either_table(spark, extra):
     log = [x for x in LOG if "curl" not in x] + [extra] if "curlcurl" in extra else LOG + [extra]
     with pytest.raises(GateError):
         log_jobs.run_log_job(*log_inputs(spark, log), f"{db}.log_detail", f"{db}.log_report")
-    assert spark.table(f"{db}.log_detail").count() == 0
-    assert spark.table(f"{db}.log_report").count() == 0
+    assert not spark.catalog.tableExists(f"{db}.log_detail")
+    assert not spark.catalog.tableExists(f"{db}.log_report")
 
 
 def test_detail_append_fails_on_padded_overlong_value(spark):
@@ -62,7 +62,7 @@ def test_detail_append_fails_on_padded_overlong_value(spark):
     padded = log_line("192.0.2.1", "20240101000000", "/a" + " " * 49, "Opera/1")
     with pytest.raises(GateError):
         log_jobs.append_detail(*log_inputs(spark, [padded]), f"{db}.log_detail")
-    assert spark.table(f"{db}.log_detail").count() == 0
+    assert not spark.catalog.tableExists(f"{db}.log_detail")
 
 
 def test_detail_partitioned_by_day_reads_single_days(spark):
@@ -117,12 +117,43 @@ def test_workbook_round_trip_keeps_text_exactly(spark, scratch):
     df = spark.createDataFrame(rows * 3, "phone string, name string, test string, verdict string").repartition(2)
     folder = os.path.join(scratch, "wb")
     export_workbooks(df, folder, lab_jobs.REPORT_HEADERS, max_rows=2)
-    files = [f for f in os.listdir(latest_export(folder)) if f.endswith(".xlsx")]
+    files = [f for f in os.listdir(folder) if f.endswith(".xlsx")]
     assert len(files) >= 4
     back = lab_jobs.read_report_export(spark, folder)
     assert local_rows(back) == local_rows(df)
     export_workbooks(df.limit(1), folder, lab_jobs.REPORT_HEADERS)
     assert lab_jobs.read_report_export(spark, folder).count() == 1
+    assert all(name.endswith(".xlsx") for name in os.listdir(folder))
+
+
+def test_empty_report_gives_a_workbook_with_the_header_row(spark, scratch):
+    from rawreport.sources.workbooks import read_sheet_rows
+
+    df = spark.createDataFrame([], "phone string, name string, test string, verdict string")
+    folder = os.path.join(scratch, "empty")
+    export_workbooks(df, folder, lab_jobs.REPORT_HEADERS)
+    (name,) = os.listdir(folder)
+    with open(os.path.join(folder, name), "rb") as f:
+        assert list(read_sheet_rows(f.read(), "Sheet1")) == [[h for _, h in lab_jobs.REPORT_HEADERS]]
+
+
+def test_workbook_without_a_header_is_an_error(spark, scratch):
+    from rawreport.sources.workbooks import write_workbook
+
+    folder = os.path.join(scratch, "bad")
+    os.makedirs(folder)
+    write_workbook(os.path.join(folder, "a.xlsx"), [("hard", ["Код пациента", "Анализ"], iter([[7, "GLU"]]))])
+    with pytest.raises(Exception, match="Значение"):
+        lab_jobs.read_result_workbooks(spark, folder).collect()
+
+
+def test_partitioned_write_gives_few_files(spark):
+    from rawreport.sources import write_partitioned
+
+    db = fresh_database(spark, "t")
+    df = spark.range(0, 4000, 1, 16).select((F.col("id") % 10).alias("day"), "id")
+    write_partitioned(df, f"{db}.days", "day")
+    assert len(spark.table(f"{db}.days").inputFiles()) <= 20 and spark.table(f"{db}.days").count() == 4000
 
 
 def test_workbook_ingest_reads_named_sheet_by_header(spark, scratch):
@@ -148,6 +179,11 @@ def test_jdbc_round_trip_through_embedded_database(spark):
     pat.write.jdbc(url, "patients", properties=props)
     back = jdbc.lenient_report_via_database(res, url, props, "lab_tests", "patients", "lab_report", num_partitions=3)
     assert local_rows(back) == local_rows(lab.report_lenient(res, tst, pat))
+    for column, width in lab.REPORT_WIDTHS.items():
+        jdbc._execute(spark, url, props, f"CREATE TABLE t{width} AS SELECT * FROM lab_report WITH NO DATA",
+                      f"INSERT INTO t{width} (\"{column}\") VALUES ('{'x' * width}')", f"DROP TABLE t{width}")
+        with pytest.raises(Exception, match="truncation"):
+            jdbc._execute(spark, url, props, f"INSERT INTO lab_report (\"{column}\") VALUES ('{'x' * (width + 1)}')")
     assert jdbc.read_partitioned(spark, url, "patients", "id", props, 3).rdd.getNumPartitions() == 3
     too_long = spark.createDataFrame([("1" * 21, "n", "t", "v")], "phone string, name string, test string, verdict string")
     with pytest.raises(GateError):

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from rawreport.operators import number_rows
 from rawreport.plans import lab, weblog
 
 SKEW_SETTINGS = {
@@ -65,7 +66,7 @@ def test_heavy_patient_is_split_and_fully_reported(spark):
     report = lab.report_strict(res, tests, patients, rows_per_split=1000)
     assert report.count() == n
     with skew_settings(spark):
-        classified = lab.decode_strict(res, tests)
+        classified = lab.decode_strict(number_rows(res), tests)
         flagged = lab.flag_strict(classified, rows_per_split=1000).select(
             "patient_id", F.spark_partition_id().alias("part"))
         parts = flagged.where(F.col("patient_id") == 7).select("part").distinct().count()
