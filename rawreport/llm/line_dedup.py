@@ -60,7 +60,7 @@ def line_table(rows: DataFrame, min_words: int) -> DataFrame:
         rows.select("_row", "_id", F.posexplode(F.split("_text", "\n")).alias("pos", "say"))
         .select("_row", "_id", "pos", F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"))
         .where(F.size("hashes") >= min_words)
-        .select("_row", "_id", "pos", "hashes", F.slice(F.array_sort(F.array_distinct("hashes")), 1, VOTERS).alias("voters"))
+        .select("_row", "_id", "pos", "hashes", F.slice(F.sort_array(F.array_distinct("hashes")), 1, VOTERS).alias("voters"))
         .select(
             "_row", "_id", "pos", F.xxhash64("hashes").alias("line"), simhash(F.col("voters")).alias("simhash"),
             F.get("voters", F.lit(0)).alias("least"),
