@@ -45,8 +45,8 @@ def simhash(voters: Column) -> Column:
 
 def similar(a: Column, b: Column, percent: int) -> Column:
     """Whether two lines, a character per word, need few enough word edits to become equal."""
-    longer = F.greatest(F.length(a), F.length(b))
-    return 100 * F.levenshtein(a, b) <= (100 - percent) * longer
+    most = F.floor(F.greatest(F.length(a), F.length(b)) * (100 - percent) / 100).cast("int")
+    return F.call_function("levenshtein", a, b, most) >= 0  # -1 beyond the limit, where it stops counting
 
 
 def line_table(rows: DataFrame, min_words: int) -> DataFrame:
