@@ -1,14 +1,12 @@
 """Remove lines that repeat, word for word or nearly, across or within documents.
 
-Only built-in Spark functions run here. A line's SimHash is the majority vote, bit by bit, of
-a sample of its word hashes. Lines that differ little agree in most bits, so some of the four
-blocks of bits tend to be equal, and lines meet by those blocks.
+Only built-in Spark functions run here. Lines that differ in few words still have most runs
+of three words in common, and so, nearly always, one of those whose hashes are the smallest.
+Lines meet by these, are compared word by word, and form groups.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,30 +15,8 @@ from rawreport.operators.staging import stage
 
 MIN_WORDS = 5
 PERCENT = 80
-BLOCKS = 4
-#: Unrelated lines differ in about half of the 60 bits. Lines that differ in more than this are not compared.
-NEAR_BITS = 18
-
-#: Words that vote: the votes for a bit then fit in four bits, fifteen to a long.
-VOTERS = 15
-_LANES = int("1" * 15, 16)
-
-
-def simhash(voters: Column) -> Column:
-    """60-bit SimHash of up to 15 word hashes: a bit is set if most of them have it."""
-    # Counting starts so high that a majority reaches 8, the top bit of a lane.
-    start = F.lit(_LANES) * (7 - F.floor(F.size(voters) / 2))
-    none = F.struct(*(start.alias(f"v{i}") for i in range(4)))
-
-    def add(votes: Column, word: Column) -> Column:
-        return F.struct(*(
-            (votes[f"v{i}"] + F.shiftrightunsigned(word, i).bitwiseAND(F.lit(_LANES))).alias(f"v{i}") for i in range(4)))
-
-    def decide(votes: Column) -> Column:
-        bits = [F.shiftleft(F.shiftrightunsigned(votes[f"v{i}"], 3).bitwiseAND(F.lit(_LANES)), i) for i in range(4)]
-        return reduce(lambda a, b: a.bitwiseOR(b), bits)
-
-    return F.aggregate(voters, none, add, decide)
+#: Runs of three words by which a line meets others, those whose hashes are the smallest.
+KEYS = 4
 
 
 def similar(a: Column, b: Column, percent: int) -> Column:
@@ -53,42 +29,37 @@ def line_table(rows: DataFrame, min_words: int) -> DataFrame:
     """A row per line of ``min_words`` words or more: where it stands and what it says.
 
     Words are runs of letters and digits in lower case. ``line`` is the hash of them all,
-    ``code`` has one of 127 characters for each.
+    ``code`` has one of 128 characters for each, ``keys`` are the hashes to meet others by.
     """
-    words = F.array_remove(F.split(F.lower("say"), r"[^\p{L}\p{N}]+"), "")
+    def hashes(line: Column) -> Column:
+        return F.transform(F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), ""), lambda word: F.xxhash64(word))
+
+    triples = F.transform(F.slice("hashes", 3, F.size("hashes")), lambda last, i: F.xxhash64(
+        F.get("hashes", i), F.get("hashes", i + 1), last))
+    # All lines are hashed before they become rows: a filter on rows would hash them a second time.
     return (
-        rows.select("_row", "_id", F.posexplode(F.split("_text", "\n")).alias("pos", "say"))
-        .select("_row", "_id", "pos", F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"))
+        rows.select("_row", "_id", F.posexplode(F.transform(F.split("_text", "\n"), hashes)).alias("pos", "hashes"))
         .where(F.size("hashes") >= min_words)
-        .select("_row", "_id", "pos", "hashes", F.slice(F.sort_array(F.array_distinct("hashes")), 1, VOTERS).alias("voters"))
         .select(
-            "_row", "_id", "pos", F.xxhash64("hashes").alias("line"), simhash(F.col("voters")).alias("simhash"),
-            F.get("voters", F.lit(0)).alias("least"),
-            F.array_join(F.transform("hashes", lambda h: F.char(F.pmod(h, F.lit(127)) + 1)), "").alias("code"))
+            "_row", "_id", "pos", F.xxhash64("hashes").alias("line"), F.slice(F.sort_array(triples), 1, KEYS).alias("keys"),
+            F.array_join(F.transform("hashes", lambda h: F.char(h.bitwiseAND(F.lit(127)))), "").alias("code"))
     )
 
 
 def near_lines(lines: DataFrame, percent: int) -> DataFrame:
     """``[line, other]``: links between different lines that are nearly equal.
 
-    ``lines`` is distinct. Lines meet if one of their four SimHash blocks and their least
-    word hash agree, which keeps unrelated lines apart. In each such bucket every line is
-    compared with the most copied one only, so a bucket of any size gives less than one
-    candidate a line.
+    ``lines`` is distinct. Among the lines that share a key every one is compared with the
+    most copied one only, so a key of any frequency gives less than one candidate a line.
     """
-    width = 60 // BLOCKS
-    blocks = F.array(*(
-        F.xxhash64(F.lit(i), F.shiftright("simhash", i * width).bitwiseAND(F.lit((1 << width) - 1)), "least")
-        for i in range(BLOCKS)))
-    keys = lines.select("line", "copies", F.explode(blocks).alias("key"))
+    keys = lines.select("line", "copies", F.explode("keys").alias("key"))
     hubs = keys.groupBy("key").agg(F.max(F.struct("copies", "line")).alias("hub"), F.min("line").alias("lo"),
                                    F.max("line").alias("hi")).where("lo < hi").select("key", F.col("hub.line").alias("other"))
     pairs = keys.join(hubs, "key").where("line <> other").select("line", "other").distinct()
-    codes = lines.select("line", "code", "simhash")
-    others = lines.select(F.col("line").alias("other"), F.col("code").alias("other_code"), F.col("simhash").alias("bits"))
+    codes = lines.select("line", "code")
+    others = lines.select(F.col("line").alias("other"), F.col("code").alias("other_code"))
     return (
         pairs.join(codes, "line").join(others, "other")
-        .where(F.bit_count(F.col("simhash").bitwiseXOR(F.col("bits"))) <= NEAR_BITS)
         .where(similar(F.col("code"), F.col("other_code"), percent)).select("line", "other")
     )
 
@@ -110,7 +81,7 @@ def dedup_lines(
     lines = stage(
         found.groupBy("line").agg(
             F.count(F.lit(1)).alias("copies"), F.min(F.struct("_id", "_row", "pos")).alias("first"),
-            F.first("simhash").alias("simhash"), F.first("least").alias("least"), F.first("code").alias("code")),
+            F.first("keys").alias("keys"), F.first("code").alias("code")),
         "distinct_lines",
     )
     groups = components(near_lines(lines, percent), "line", "other")
