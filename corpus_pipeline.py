@@ -30,9 +30,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of nearly equal documents the one with the lowest id; empty ones are no group."""
-    copies = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of nearly equal documents the first one; empty ones are no group.
+
+    Rows are told apart by their place in the stored table, as ids can be NULL or repeat.
+    """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    copies = near_duplicates(rows, doc_id="_row").where("component_id <> doc_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

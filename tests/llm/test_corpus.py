@@ -121,6 +121,29 @@ def test_repeated_lines_stay_once(docs, none):
     assert dedup_lines(none).count() == 0
 
 
+def test_lines_with_a_tenth_of_their_words_changed_stay_once(spark):
+    path = os.path.join(spark.conf.get("spark.checkpoint.dir"), "made-up-lines")
+    lines = []
+    for seed, n in enumerate([10, 20, 35, 60, 110] * 8):
+        original = sentence(n, 1000 + seed)
+        changed = original.split()
+        for at in np.random.default_rng(seed).choice(n, n // 10, replace=False):
+            changed[at] = "changed"
+        lines += [original, " ".join(changed)]
+    spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").write.mode("overwrite").parquet(path)
+    rows = {r.doc_id: r for r in dedup_lines(spark.read.parquet(path)).collect()}
+    assert all(rows[i].text == lines[i] for i in range(0, len(lines), 2))
+    assert sum(rows[i].text == "" for i in range(1, len(lines), 2)) >= 0.97 * len(lines) / 2
+
+
+def test_one_document_of_each_group_stays(spark, docs):
+    kept = Counter(r.text for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect())
+    same = [t for t in TEXTS if (t or "").lower().startswith(BASE[:100])]
+    assert sum(kept[t] for t in set(same)) == 1
+    assert kept["one"] + kept["One"] == 1  # also under a NULL id
+    assert kept[None] == kept[""] == 1 and kept[TEXTS[10]] == 1
+
+
 def test_backoff_scores_equal_a_plain_count(docs, none):
     tokens = [WORD.findall((r[1] or "").translate({c: c + 32 for c in range(65, 91)})) for r in ROWS]
     one, two = Counter(w for t in tokens for w in t), Counter(p for t in tokens for p in zip(t, t[1:]))
