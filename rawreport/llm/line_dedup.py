@@ -17,6 +17,16 @@ MIN_WORDS = 5
 PERCENT = 80
 #: Runs of three words by which a line meets others, those whose hashes are the smallest.
 KEYS = 4
+#: A letter of a script that puts no spaces between words, with its marks.
+UNSPACED = r"([\p{L}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]\p{M}*)"
+
+
+def split_words(line: Column) -> Column:
+    """Runs of letters, marks and digits in lower case; where a script has no spaces, each letter is a word."""
+    lower = F.lower(line)
+    ascii_only = F.octet_length(lower) == F.length(lower)
+    spaced = F.when(ascii_only, lower).otherwise(F.regexp_replace(lower, UNSPACED, " $1 "))
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
 def similar(a: Column, b: Column, percent: int) -> Column:
@@ -26,23 +36,28 @@ def similar(a: Column, b: Column, percent: int) -> Column:
 
 
 def line_table(rows: DataFrame, min_words: int) -> DataFrame:
-    """A row per line of ``min_words`` words or more: where it stands and what it says.
+    """A row per line that has a word: where it stands and what it says.
 
-    Words are runs of letters and digits in lower case. ``line`` is the hash of them all,
-    ``code`` has one of 128 characters for each, ``keys`` are the hashes to meet others by.
+    ``line`` is the hash of all words, or below ``min_words`` of the text itself, as there a
+    sign can make the difference. Only lines of ``min_words`` or more have ``keys``, the
+    hashes to meet others by, and ``code``, one of 128 characters for each word.
     """
     def hashes(line: Column) -> Column:
-        return F.transform(F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), ""), lambda word: F.xxhash64(word))
+        return F.struct(
+            F.transform(split_words(line), lambda word: F.xxhash64(word)).alias("hashes"), F.xxhash64(F.trim(line, F.lit(" \t\r"))).alias("exact"))
 
     triples = F.transform(F.slice("hashes", 3, F.size("hashes")), lambda last, i: F.xxhash64(
         F.get("hashes", i), F.get("hashes", i + 1), last))
+    code = F.array_join(F.transform("hashes", lambda h: F.char(h.bitwiseAND(F.lit(127)))), "")
+    long = F.size("hashes") >= min_words
     # All lines are hashed before they become rows: a filter on rows would hash them a second time.
     return (
-        rows.select("_row", "_id", F.posexplode(F.transform(F.split("_text", "\n"), hashes)).alias("pos", "hashes"))
-        .where(F.size("hashes") >= min_words)
+        rows.select("_row", "_id", F.posexplode(F.transform(F.split("_text", "\n"), hashes)).alias("pos", "found"))
+        .select("_row", "_id", "pos", "found.*")
+        .where(F.size("hashes") > 0)
         .select(
-            "_row", "_id", "pos", F.xxhash64("hashes").alias("line"), F.slice(F.sort_array(triples), 1, KEYS).alias("keys"),
-            F.array_join(F.transform("hashes", lambda h: F.char(h.bitwiseAND(F.lit(127)))), "").alias("code"))
+            "_row", "_id", "pos", F.when(long, F.xxhash64("hashes")).otherwise(F.col("exact")).alias("line"),
+            F.when(long, F.slice(F.sort_array(triples), 1, KEYS)).alias("keys"), F.when(long, code).alias("code"))
     )
 
 
@@ -70,8 +85,9 @@ def dedup_lines(
     """``docs`` without repeated lines, and ``removed_lines``, how many each one lost.
 
     Lines of ``min_words`` words or more that are equal or nearly so (``percent`` of the
-    words unchanged) form groups, and each group keeps the occurrence in the lowest
-    document id, NULL first, and there the first. Shorter lines always stay. Every row of
+    words unchanged) form groups, and so do shorter ones that are equal to the letter. Each
+    group keeps the occurrence in the lowest document id, NULL first, and there the first.
+    Lines without a word always stay. Every row of
     ``docs`` stays too, if need be with an empty text; a NULL text stays NULL. Repeated
     rows count as different documents. ``docs`` must number its rows alike each time it is
     read, as a scan of files does.

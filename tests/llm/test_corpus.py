@@ -115,12 +115,21 @@ def test_repeated_lines_stay_once(docs, none):
     rows = dedup_lines(docs).collect()
     assert len(rows) == len(ROWS)
     kept = Counter(line for r in rows if r.text for line in r.text.split("\n"))
-    assert kept["same line of seven words right here"] == 1 and kept[BASE] == 1 and kept["one"] == 2
+    assert kept["same line of seven words right here"] == 1 and kept[BASE] == 1 and kept["one"] == kept["One"] == 1
     assert {r.doc_id for r in rows if r.text is None} == {0}
     assert next(r for r in rows if r.doc_id == 10).text == TEXTS[10]
     assert dedup_lines(none).count() == 0
 
 
+def test_repeats_of_short_lines_and_of_scripts_without_spaces(spark):
+    path = os.path.join(spark.conf.get("spark.checkpoint.dir"), "made-up-short-lines")
+    chinese = "今天下午我们在图书馆里一起读了三本新书"
+    texts = ["Read more\nx = 1\n---", "Read more\nx != 1\n---", chinese, chinese.replace("三", "两"), "กา", "กี"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.mode("overwrite").parquet(path)
+    rows = {r.doc_id: r.text for r in dedup_lines(spark.read.parquet(path)).collect()}
+    assert [rows[i] for i in range(6)] == [texts[0], "x != 1\n---", chinese, "", "กา", "กี"]
+
+
 def test_lines_with_a_tenth_of_their_words_changed_stay_once(spark):
     path = os.path.join(spark.conf.get("spark.checkpoint.dir"), "made-up-lines")
     lines = []
