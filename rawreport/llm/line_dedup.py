@@ -1,12 +1,14 @@
 """Remove lines that repeat, word for word or nearly, across or within documents.
 
-Only built-in Spark functions run here. Lines that differ in few words still have most runs
-of three words in common, and so, nearly always, one of those whose hashes are the smallest.
-Lines meet by these, are compared word by word, and form groups.
+Only built-in Spark functions run here. A changed word spoils at most two pairs of neighbouring
+words, so of two lines that need ``k`` changes to become equal, both have one pair in common
+among their ``2 * (k + 1)`` rarest. Lines meet by these, are compared word by word, and form groups.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from rawreport.operators.staging import stage
 
 MIN_WORDS = 5
 PERCENT = 80
-#: Runs of three words by which a line meets others, those whose hashes are the smallest.
-KEYS = 4
+#: Slots of the table of word frequencies, and the share of documents it is estimated from.
+SLOTS, SAMPLE = 1 << 16, 0.05
 #: A letter of a script that puts no spaces between words, with its marks.
 UNSPACED = r"([\p{L}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]\p{M}*)"
 
@@ -35,7 +37,43 @@ def similar(a: Column, b: Column, percent: int) -> Column:
     return F.call_function("levenshtein", a, b, most) >= 0  # -1 beyond the limit, where it stops counting
 
 
-def line_table(rows: DataFrame, min_words: int) -> DataFrame:
+def word_levels(rows: DataFrame) -> bytes:
+    """How frequent words are, on a logarithmic scale from 0 to 127, by the low bits of their hash.
+
+    Only the order in which lines choose their keys depends on it, so an estimate is enough:
+    it decides how many lines are compared, not which are found.
+    """
+    words = rows.sample(SAMPLE, seed=1).select(F.explode(split_words(F.col("_text"))).alias("word"))
+    slot = F.xxhash64("word").bitwiseAND(F.lit(SLOTS - 1))
+    levels = bytearray(SLOTS)
+    for at, n in words.groupBy(slot.alias("slot")).count().collect():
+        levels[at] = min(127, int(3 * math.log2(n + 1)))
+    return bytes(levels)
+
+
+def meeting_keys(hashes: str, levels: bytes, percent: int, width: int) -> Column:
+    """The rarest runs of ``width`` words (1 or 2) of a line, as many as make near lines share one.
+
+    With ``k`` changes allowed, ``width * (k + 1)`` runs are enough, also where the other line is
+    longer and allows more. A run is a number with its frequency in the highest bits.
+    """
+    def level(word: Column) -> Column:
+        at = word.bitwiseAND(F.lit(SLOTS - 1)).cast("int") + 1
+        return F.ascii(F.substring(F.lit(levels), at, F.lit(1)).cast("string")).cast("long")
+
+    def key(frequency: Column, run: Column) -> Column:
+        return F.shiftleft(frequency, 55).bitwiseOR(run.bitwiseAND(F.lit((1 << 55) - 1)))
+
+    runs = F.transform(hashes, lambda word: key(level(word), word))
+    if width == 2:
+        # Words that carry their level, so that each is looked up once.
+        runs = F.zip_with(F.slice(runs, 1, F.size(runs) - 1), F.slice(runs, 2, F.size(runs)), lambda a, b: key(
+            F.shiftright(a, 55) + F.shiftright(b, 55), F.xxhash64(a, b)))
+    changes = F.floor(F.size(hashes) * (100 - percent) / 100).cast("int")
+    return F.array_distinct(F.slice(F.sort_array(runs), F.lit(1), (changes + 1) * width))
+
+
+def line_table(rows: DataFrame, min_words: int, percent: int) -> DataFrame:
     """A row per line that has a word: where it stands and what it says.
 
     ``line`` is the hash of all words, or below ``min_words`` of the text itself, as there a
@@ -46,8 +84,9 @@ def line_table(rows: DataFrame, min_words: int) -> DataFrame:
         return F.struct(
             F.transform(split_words(line), lambda word: F.xxhash64(word)).alias("hashes"), F.xxhash64(F.trim(line, F.lit(" \t\r"))).alias("exact"))
 
-    triples = F.transform(F.slice("hashes", 3, F.size("hashes")), lambda last, i: F.xxhash64(
-        F.get("hashes", i), F.get("hashes", i + 1), last))
+    # Pairs of words are the better keys, but only if the changes allowed cannot spoil all of them.
+    width = 2 if min_words > 1 and all(2 * (n * (100 - percent) // 100) < n - 1 for n in range(min_words, min_words + 200)) else 1
+    keys = meeting_keys("hashes", word_levels(rows), percent, width)
     code = F.array_join(F.transform("hashes", lambda h: F.char(h.bitwiseAND(F.lit(127)))), "")
     long = F.size("hashes") >= min_words
     # All lines are hashed before they become rows: a filter on rows would hash them a second time.
@@ -57,7 +96,7 @@ def line_table(rows: DataFrame, min_words: int) -> DataFrame:
         .where(F.size("hashes") > 0)
         .select(
             "_row", "_id", "pos", F.when(long, F.xxhash64("hashes")).otherwise(F.col("exact")).alias("line"),
-            F.when(long, F.slice(F.sort_array(triples), 1, KEYS)).alias("keys"), F.when(long, code).alias("code"))
+            F.when(long, keys).alias("keys"), F.when(long, code).alias("code"))
     )
 
 
@@ -93,7 +132,7 @@ def dedup_lines(
     read, as a scan of files does.
     """
     rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    found = stage(line_table(rows.select("_row", F.col(doc_id).alias("_id"), F.col(text).alias("_text")), min_words), "lines")
+    found = stage(line_table(rows.select("_row", F.col(doc_id).alias("_id"), F.col(text).alias("_text")), min_words, percent), "lines")
     lines = stage(
         found.groupBy("line").agg(
             F.count(F.lit(1)).alias("copies"), F.min(F.struct("_id", "_row", "pos")).alias("first"),

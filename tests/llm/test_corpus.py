@@ -145,6 +145,20 @@ def test_lines_with_a_tenth_of_their_words_changed_stay_once(spark):
     assert sum(rows[i].text == "" for i in range(1, len(lines), 2)) >= 0.97 * len(lines) / 2
 
 
+def test_lines_with_a_fifth_of_their_words_changed_stay_once(spark):
+    path = os.path.join(spark.conf.get("spark.checkpoint.dir"), "made-up-threshold-lines")
+    lines = []
+    for seed, n in enumerate([5, 9, 10, 20, 35, 60, 110] * 8):
+        original = sentence(n, 2000 + seed)
+        changed = original.split()
+        for k in range(n // 5):
+            changed[5 * k + 2] = f"changed{seed}x{k}"
+        lines += [original, " ".join(changed)]
+    spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").write.mode("overwrite").parquet(path)
+    rows = {r.doc_id: r.text for r in dedup_lines(spark.read.parquet(path)).collect()}
+    assert [rows[i] for i in range(len(lines))] == [line if i % 2 == 0 else "" for i, line in enumerate(lines)]
+
+
 def test_one_document_of_each_group_stays(spark, docs):
     kept = Counter(r.text for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect())
     same = [t for t in TEXTS if (t or "").lower().startswith(BASE[:100])]
