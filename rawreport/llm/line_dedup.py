@@ -19,6 +19,8 @@ MIN_WORDS = 5
 PERCENT = 80
 #: Slots of the table of word frequencies, and the share of documents it is estimated from.
 SLOTS, SAMPLE = 1 << 16, 0.05
+#: Parts that the lines of a group with a common key are kept in.
+SLICES = 64
 #: A letter of a script that puts no spaces between words, with its marks.
 UNSPACED = r"([\p{L}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]\p{M}*)"
 
@@ -101,21 +103,44 @@ def line_table(rows: DataFrame, min_words: int, percent: int) -> DataFrame:
 
 
 def near_lines(lines: DataFrame, percent: int) -> DataFrame:
-    """``[line, other]``: links between different lines that are nearly equal.
+    """``[line, other]``: links that join all different lines that are nearly equal into groups.
 
-    ``lines`` is distinct. Among the lines that share a key every one is compared with the
-    most copied one only, so a key of any frequency gives less than one candidate a line.
+    ``lines`` is distinct. Among the lines that share a key every one is first compared with
+    the most copied one, which makes one group of a mass of near copies. Then all lines that
+    share a key and are still in different groups are compared, so no near pair is left out.
     """
-    keys = lines.select("line", "copies", F.explode("keys").alias("key"))
+    codes = lines.where("code is not null").select("line", "code")
+    others = codes.select(F.col("line").alias("other"), F.col("code").alias("other_code"))
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.select(F.least("line", "other").alias("line"), F.greatest("line", "other").alias("other")).distinct()
+            .join(codes, "line").join(others, "other")
+            .where(similar(F.col("code"), F.col("other_code"), percent)).select("line", "other")
+        )
+
+    keys = lines.select("line", "copies", F.length("code").alias("size"), F.explode("keys").alias("key"))
     hubs = keys.groupBy("key").agg(F.max(F.struct("copies", "line")).alias("hub"), F.min("line").alias("lo"),
-                                   F.max("line").alias("hi")).where("lo < hi").select("key", F.col("hub.line").alias("other"))
-    pairs = keys.join(hubs, "key").where("line <> other").select("line", "other").distinct()
-    codes = lines.select("line", "code")
-    others = lines.select(F.col("line").alias("other"), F.col("code").alias("other_code"))
-    return (
-        pairs.join(codes, "line").join(others, "other")
-        .where(similar(F.col("code"), F.col("other_code"), percent)).select("line", "other")
+                                   F.max("line").alias("hi")).where("lo < hi").select("key", F.col("hub.line").alias("hub"))
+    shared = stage(keys.drop("copies").join(hubs, "key"), "shared_keys")
+    near_hubs = stage(compare(shared.where("line <> hub").select("line", F.col("hub").alias("other"))), "near_hubs")
+
+    groups = components(near_hubs, "line", "other").withColumnRenamed("node", "line")
+    placed = shared.join(groups, "line", "left").withColumn("root", F.coalesce("root", "line"))
+    # Lines of one group travel together, in slices, so that pairs within a group are never made.
+    slices = placed.groupBy("key", "root", F.pmod("line", F.lit(SLICES)).alias("slice")).agg(
+        F.first("hub").alias("hub"), F.collect_list(F.struct("line", "size")).alias("members"))
+    mixed = placed.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("key")
+    slices = stage(slices.join(mixed, "key", "left_semi"), "mixed_keys")
+    pairs = (
+        slices.alias("a").join(slices.alias("b"), F.expr("a.key = b.key and a.root < b.root"))
+        .select("a.hub", F.explode("a.members").alias("a"), F.col("b.members").alias("members"))
+        .select("hub", "a", F.explode("members").alias("b"))
+        .where("a.line <> hub and b.line <> hub")
+        .where(F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent)
+        .select(F.col("a.line").alias("line"), F.col("b.line").alias("other"))
     )
+    return near_hubs.unionByName(compare(pairs))
 
 
 def dedup_lines(

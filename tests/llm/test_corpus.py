@@ -159,6 +159,16 @@ def test_lines_with_a_fifth_of_their_words_changed_stay_once(spark):
     assert [rows[i] for i in range(len(lines))] == [line if i % 2 == 0 else "" for i, line in enumerate(lines)]
 
 
+def test_near_lines_meet_though_other_lines_with_their_words_are_more_frequent(spark):
+    path = os.path.join(spark.conf.get("spark.checkpoint.dir"), "made-up-frequent-lines")
+    own = sentence(10, 3000).split()
+    near = [" ".join(own), " ".join(own[:9] + ["changed"])]
+    frequent = [" ".join([sentence(9, 3001 + i), *own[i : i + 3], sentence(9, 3101 + i)]) for i in range(8)]
+    spark.createDataFrame(list(enumerate(near + frequent * 3)), "doc_id long, text string").write.mode("overwrite").parquet(path)
+    rows = {r.doc_id: r.text for r in dedup_lines(spark.read.parquet(path)).collect()}
+    assert [rows[i] for i in range(10)] == [near[0], "", *frequent]
+
+
 def test_one_document_of_each_group_stays(spark, docs):
     kept = Counter(r.text for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect())
     same = [t for t in TEXTS if (t or "").lower().startswith(BASE[:100])]
