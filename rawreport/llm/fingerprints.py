@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,7 @@ from rawreport.session import ship_package
 #: Two primes below 2**31, so that products fit 64 bits, and the base for both.
 PRIMES = (2_147_483_647, 2_147_483_629)
 BASE = 1_000_003
-#: After a difference, texts are aligned again at the next span of SPAN characters that both have within REACH.
+#: After a difference, texts are aligned again at the next span of SPAN characters that both have, first sought within REACH.
 SPAN, REACH = 16, 256
 
 _tables: dict[int, np.ndarray] = {}
@@ -79,23 +79,52 @@ class PrefixHashes:
                 high = middle - 1
         return low
 
-    def windows(self, at: int) -> np.ndarray:
-        """Hashes of the SPAN-character spans that begin within REACH of a position."""
-        ends = np.arange(at + SPAN, min(self.n, at + REACH + SPAN) + 1)
+    @cached_property
+    def spans(self) -> np.ndarray:
+        """Hashes of the SPAN characters from every position on."""
+        ends = np.arange(SPAN, self.n + 1)
         keys = np.zeros(len(ends), np.uint64)
         for prime, sums in zip(PRIMES, self.sums, strict=True):
             p, power = np.uint64(prime), _tables[prime]
-            aligned = (sums[ends] + p - sums[ends - SPAN]) % p * power[at + REACH - (ends - SPAN)] % p
+            aligned = (sums[ends] + p - sums[ends - SPAN]) % p * power[self.n - (ends - SPAN)] % p
             # Positions differ between texts, so bring every span to the same power of the base.
-            keys = keys << np.uint64(31) ^ aligned * np.uint64(pow(BASE, -(at + REACH), prime)) % p
+            keys = keys << np.uint64(31) ^ aligned * np.uint64(pow(BASE, -self.n, prime)) % p
         return keys
 
 
+def _overlap(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two arrays have a value in common."""
+    if not len(a) or not len(b):
+        return False
+    a, b = np.sort(a), np.sort(b)
+    return bool((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).any())
+
+
+def next_common(a: PrefixHashes, i: int, b: PrefixHashes, j: int) -> tuple[int, int] | None:
+    """The nearest positions from two on at which the same SPAN characters begin, if there are any.
+
+    The search widens by a factor up to the end of both texts, so it costs about as much as it steps over.
+    """
+    reach = REACH
+    while True:
+        own, other = a.spans[i : i + reach + 1], b.spans[j : j + reach + 1]
+        whole = reach >= max(a.n - i, b.n - j)
+        if _overlap(own, other):
+            _, left, right = np.intersect1d(own, other, return_indices=True)
+            nearest = int(np.argmin(left + right))
+            # Beyond this sum, a nearer one may begin outside the window of one text.
+            if whole or left[nearest] + right[nearest] <= reach:
+                return i + int(left[nearest]), j + int(right[nearest])
+        elif whole:
+            return None
+        reach *= 4
+
+
 def likeness(a: PrefixHashes, b: PrefixHashes) -> float:
     """Share of the longer text that both have in common and in order, from 0 to 1.
 
     One walk over both: take the longest common extension, step over the difference to
-    the nearest span that both have, and go on. Where none is near, the common ending is
+    the nearest span that both have, and go on. Where none is left, the common ending is
     added. Two empty texts are alike.
     """
     if a.n == b.n and all(x[-1] == y[-1] for x, y in zip(a.sums, b.sums, strict=True)):
@@ -106,11 +135,10 @@ def likeness(a: PrefixHashes, b: PrefixHashes) -> float:
     while True:
         length = a.extension(i, b, j)
         same, i, j = same + length, i + length, j + length
-        _, left, right = np.intersect1d(a.windows(i), b.windows(j), return_indices=True)
-        if not len(left):
+        found = next_common(a, i, b, j)
+        if not found:
             break
-        nearest = int(np.argmin(left + right))
-        i, j = i + int(left[nearest]), j + int(right[nearest])
+        i, j = found
     low, high = 0, min(a.n - i, b.n - j)
     while low < high:
         middle = (low + high + 1) // 2

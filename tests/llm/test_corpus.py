@@ -111,6 +111,12 @@ def test_fingerprints_follow_the_next_text(spark, docs, none):
     assert fingerprints(none).count() == 0
 
 
+def test_likeness_finds_shared_text_behind_long_insertions():
+    parts = sentence(600, 7), sentence(200, 8)
+    longer = PrefixHashes(parts[0][:50] + parts[1] + parts[0][50:-40] + "changed" + parts[0][-33:])
+    assert likeness(PrefixHashes(parts[0]), longer) > 0.98 * len(parts[0]) / longer.n
+
+
 def test_repeated_lines_stay_once(docs, none):
     rows = dedup_lines(docs).collect()
     assert len(rows) == len(ROWS)
