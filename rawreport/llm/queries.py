@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rawreport.llm.best_fit import pack_whole
+from rawreport.llm.filter_audit import audit_filters
 from rawreport.llm.fingerprints import fingerprints
 from rawreport.llm.language_model import backoff_scores
 from rawreport.llm.line_dedup import dedup_lines
@@ -16,6 +18,7 @@ from rawreport.llm.mixing import mix_sources
 from rawreport.llm.near_duplicates import near_duplicates
 from rawreport.llm.packing import pack
 from rawreport.llm.quality import judge_quality
+from rawreport.llm.resampling import resample
 from rawreport.llm.shards import shard
 from rawreport.llm.toxicity import SAMPLE, fit_toxicity
 from rawreport.llm.warc import derivatives
@@ -92,3 +95,20 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of nearly equal documents that each document belongs to."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with their likeness to the benchmark texts, and the twentieth drawn by it."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def whole_document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in sequences of 4096 tokens that cut no shorter document."""
+    return pack_whole(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove from each source in each of their orders."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
