@@ -275,8 +275,9 @@ def resample(
     head = sc.broadcast(frequent_runs(rows.select("text")))
     gains = bucket_gains(bucket_totals(rows.select("text"), head), bucket_totals(wanted, head))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    weighed = rows.mapInArrow(
-        partial(_weigh, head=head, gains=gains), f"doc_id {kind}, n_words long, n_features long, weight long")
+    # Stored, as dealing rows into ranges reads them twice.
+    weighed = stage(rows.mapInArrow(
+        partial(_weigh, head=head, gains=gains), f"doc_id {kind}, n_words long, n_features long, weight long"), "weights")
     scored = weighed.withColumn("score", F.col("weight") + luck(F.col("doc_id"), seed)).withColumn(
         "_open", F.col("n_words") >= min_words)
     placed = number_in_order(scored, F.desc("_open"), F.desc("score"), F.asc("doc_id"))
