@@ -9,6 +9,8 @@ it reads, without a shuffle. The few sequences that a task cannot fill are packe
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -35,20 +37,30 @@ REMEMBERED, SHORT = 1 << 19, 64
 #: Bytes of a text that are split into words at once.
 STEP = 1 << 20
 _SPACES = b" \t\n\r\x0b\x0c"
+#: Signs after a letter or digit, which always begin a token of their own.
+_SIGNS = re.compile(rb"(?<=[A-Za-z0-9])[.,;:!?*&%$#|]+\Z")
 
 
 class WordIds(dict):
     """Token ids of words, as little-endian unsigned 32-bit integers, by the word's bytes.
 
     For vocabularies that drop white space: there a text's ids are those of its words in turn.
+    They must also lower-case and keep letters and signs apart, so that a word of ASCII letters
+    needs no more than the merges, and signs at a word's end are looked up by themselves.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        if word.isalpha():  # true for ASCII letters only
+            ids = array("I", [token.id for token in self.merges.tokenize(word.lower().decode())]).tobytes()
+        elif signs := _SIGNS.search(word):
+            ids = self[word[: signs.start()]] + self[signs.group()]
+        else:
+            ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
         if len(word) <= SHORT:
             if len(self) >= REMEMBERED:
                 self.clear()
