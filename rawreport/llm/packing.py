@@ -28,13 +28,16 @@ END_ID = 1
 #: How the byte-level vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The vocabulary's special token, whose id follows those of the rank file.
+END_OF_TEXT = "<|endoftext|>"
+
 
 @lru_cache(maxsize=1)
 def tokenizer(path: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a rank file; special tokens in texts are plain text."""
+    """The byte-level tokenizer of a rank file; the special token is one token in texts too."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -43,7 +46,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iter
     for batch in batches:
         packed, places = [], []
         for text in batch.column(1):
-            ids = np.concatenate([encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype("<u4"), end])
+            ids = np.concatenate([encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4"), end])
             packed.append(ids.tobytes())
             places.append(at)
             at += len(ids)

@@ -19,15 +19,16 @@ from pyspark.sql import functions as F
 
 from rawreport.session import ship_package
 
-#: What a page holds besides its text, and tags that end a line of it.
+#: What a page holds besides its text, and tags that end a line of it. A tag ends before the next
+#: one begins, so no search runs past it and a page takes time in proportion to its length.
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
 _BREAKS = re.compile(
     r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|option|p"
-    r"|pre|section|table|td|th|title|tr|ul)\b[^>]*>", re.I)
-_TAG = re.compile(r"<[!/?a-zA-Z][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.I | re.S)
-_LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+    r"|pre|section|table|td|th|title|tr|ul)\b[^<>]*>", re.I)
+_TAG = re.compile(r"<[!/?a-zA-Z][^<>]*>")
+_TITLE, _TITLE_END = re.compile(r"<title\b[^<>]*>", re.I), re.compile(r"</title\s*>", re.I)
+_LANGUAGE = re.compile(r"<html\b[^<>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
+_LINK = re.compile(r"<a\b[^<>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 def plain_text(page: str) -> str:
@@ -50,8 +51,8 @@ def record_id(*parts: str) -> str:
 def describe(page: str) -> str:
     """Metadata fields of a page: its title, language and links, a line each."""
     fields = []
-    if found := _TITLE.search(page):
-        fields.append(("title", " ".join(html.unescape(_TAG.sub("", found[1])).split())))
+    if (begin := _TITLE.search(page)) and (end := _TITLE_END.search(page, begin.end())):
+        fields.append(("title", " ".join(html.unescape(_TAG.sub("", page[begin.end() : end.start()])).split())))
     if found := _LANGUAGE.search(page):
         fields.append(("language", found[1]))
     fields += [("outlink", "".join(html.unescape("".join(groups)).split())) for groups in _LINK.findall(page)]
@@ -64,7 +65,7 @@ def _derive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in batch.itertuples(index=False):
             page = row.payload or ""
             source = row.record_id or record_id("response", row.target_uri or "", digest(page))
-            for kind, mime, block in (("metadata", "application/warc-fields", describe(page)),
+            for kind, mime, block in (("metadata", "application/warc-fields", (row.headers or "") + describe(page)),
                                       ("conversion", "text/plain; charset=utf-8", plain_text(page))):
                 out.append((row.key, kind, record_id(kind, source), source, row.target_uri, row.date,
                             row.payload_digest or digest(page), digest(block), mime, block))
@@ -79,13 +80,17 @@ def derivatives(responses: DataFrame) -> DataFrame:
 
     ``responses`` has ``key``, ``target_uri`` and ``payload`` (HTML), and may have
     ``record_id``, ``date`` and ``payload_digest``, which are kept as they are; missing ids and
-    digests are derived from the content. Returns ``key`` and ``COLUMNS``. A NULL or empty
+    digests are derived from the content. A map column ``headers`` may hold further headers of
+    the source; each becomes a ``source-header`` field of the metadata. Returns ``key`` and ``COLUMNS``. A NULL or empty
     page gives records with empty blocks. Repeated rows give repeated records.
     """
     ship_package(responses.sparkSession)
     given = set(responses.columns)
     optional = [F.col(c).cast("string").alias(c) if c in given else F.lit(None).cast("string").alias(c)
                 for c in ("record_id", "date", "payload_digest")]
+    fields = F.transform(F.map_entries("headers"), lambda e: F.concat(
+        F.lit("source-header: "), F.regexp_replace(F.concat(e["key"], F.lit(": "), F.coalesce(e["value"], F.lit(""))), r"\s+", " "), F.lit("\r\n")))
+    optional.append((F.array_join(fields, "") if "headers" in given else F.lit(None).cast("string")).alias("headers"))
     kind = responses.schema["key"].dataType.simpleString()
     return responses.select(
         "key", F.col("target_uri").cast("string").alias("target_uri"), F.col("payload").cast("string").alias("payload"), *optional

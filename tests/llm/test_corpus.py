@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -21,7 +22,7 @@ from rawreport.llm.packing import pack
 from rawreport.llm.quality import judge_quality
 from rawreport.llm.shards import shard
 from rawreport.llm.toxicity import fit_toxicity
-from rawreport.llm.warc import derivatives, plain_text, write_warc
+from rawreport.llm.warc import derivatives, describe, plain_text, write_warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -250,15 +251,33 @@ def test_archive_derivatives_refer_to_their_response(spark, tmp_path):
     assert found == 4
 
 
+def test_archive_metadata_keeps_source_headers(spark):
+    row = (1, "http://example.com/", "<p>x", {"Content-Type": "text/html", "WARC-IP-Address": "192.0.2.1"})
+    made = derivatives(spark.createDataFrame([row, (2, None, None, None)], "key long, target_uri string, payload string, headers map<string,string>"))
+    blocks = {r.key: r.block for r in made.where("warc_type = 'metadata'").collect()}
+    found = dict(re.findall(r"source-header: (.*?): (.*)\r\n", blocks[1]))
+    assert found == row[3] and blocks[2] == ""
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<", "<title>", "<!", "<html lang ", "<script ", "<a href='", "</p ", "<h1"])
+def test_a_page_of_unclosed_tags_takes_no_time(piece):
+    page = piece * (1_000_000 // len(piece))
+    began = time.process_time()
+    describe(page), plain_text(page)
+    assert time.process_time() - began < 5
+
+
 def test_packed_pieces_rebuild_every_document(docs, none):
     from tokenizers import Tokenizer
 
     tokens = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokens.encode_special_tokens = True
+    marked = docs.where("doc_id = 0").withColumn("text", F.lit("end <|endoftext|> and <|endoftext|><|other|> <|endoftext"))
+    docs, texts = docs.unionByName(marked), [*(r[1] for r in ROWS), marked.first().text]
+    assert 50256 in tokens.encode(texts[-1]).ids
     rows = pack(docs, length=64).orderBy("sequence_id", "offset").collect()
     line = np.concatenate([np.frombuffer(r.ids, "<u4") for r in rows]).tolist()
     assert [r.sequence_id * 64 + r.offset for r in rows] == np.cumsum([0] + [r.length for r in rows])[:-1].tolist()
-    want = Counter(tuple(tokens.encode(r[1] or "", add_special_tokens=False).ids + [1]) for r in ROWS)
+    want = Counter(tuple(tokens.encode(t or "", add_special_tokens=False).ids + [1]) for t in texts)
     got, at = Counter(), 0
     for r in rows:
         if r.start == 0:
