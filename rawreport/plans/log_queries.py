@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rawreport.plans import weblog
+from rawreport.plans.visits import visits
 from rawreport.sources import read_table
 
 
@@ -170,3 +171,8 @@ def log_top_browser_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_errors_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of failed requests per page."""
     return weblog.errors_by_page(read_table(spark, data_dir, "log_raw"))
+
+
+def log_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each listed IP, separated by more than half an hour of silence."""
+    return visits(*_inputs(spark, data_dir))

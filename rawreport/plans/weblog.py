@@ -429,44 +429,41 @@ def duplicate_lines(log_raw: DataFrame) -> DataFrame:
     return copies_of(log_raw.where(F.col("data").isNotNull()), ["data"])
 
 
-def overlong_values(log_raw: DataFrame, ip_raw: DataFrame, report: DataFrame) -> DataFrame:
+def overlong_values(
+    log_raw: DataFrame, ip_raw: DataFrame, report: DataFrame, rows_per_split: int = HOT_KEY_ROWS
+) -> DataFrame:
     """``[column_name, value, length, n_rows]``: values longer than their table width.
 
-    Link, user agent and region are counted over enriched detail rows (without
-    materialising them); browser over the given report rows. A region too long for
+    Link, user agent and region are counted over enriched detail rows, in one pass over the
+    log and without materialising the rows; browser over the given report rows. A region too long for
     both tables is counted from the detail rows only, and every report region is a
     detail region.
     """
-    lines = parse_lines(log_raw).where(F.col("ip").isNotNull())
-    k_ip = _region_multiplicity(ip_raw).groupBy("ip").agg(F.sum("_k").alias("_k"))
-
-    def from_lines(column: str) -> DataFrame:
-        long = lines.where(char_count(column) > DETAIL_WIDTHS[column])
-        per = long.groupBy("ip", column).agg(F.count(F.lit(1)).alias("_c"))
-        return (
-            per.join(k_ip, "ip")
-            .groupBy(F.col(column).alias("value"))
-            .agg(F.sum(F.col("_c") * F.col("_k")).cast("bigint").alias("n_rows"))
-            .select(F.lit(column).alias("column_name"), "value", "n_rows")
-        )
-
-    lines_per_ip = lines.groupBy("ip").agg(F.count(F.lit(1)).alias("_c"))
-    regions = (
-        _region_multiplicity(ip_raw)
-        .where(char_count("region") > DETAIL_WIDTHS["region"])
-        .join(lines_per_ip, "ip")
-        .groupBy(F.col("region").alias("value"))
-        .agg(F.sum(F.col("_c") * F.col("_k")).cast("bigint").alias("n_rows"))
-        .select(F.lit("region").alias("column_name"), "value", "n_rows")
-    )
+    parsed = parse_lines(log_raw.where(F.col("data").isNotNull()))
+    long = [F.struct(F.lit(c).alias("column_name"), F.when(char_count(c) > DETAIL_WIDTHS[c], F.col(c)).alias("value"))
+            for c in ("link", "user_agent")]
+    # Every line also counts for its IP's regions, as a value that is not known yet.
+    found = F.filter(F.array(*long, F.struct(F.lit("region").alias("column_name"), F.lit("").alias("value"))), lambda v: v["value"].isNotNull())
+    per_ip = stage(
+        parsed.select("ip", F.explode(found).alias("v")).groupBy("ip", "v.column_name", "v.value").agg(F.count(F.lit(1)).alias("_c")),
+        "long_values_per_ip")
+    listed = _region_multiplicity(ip_raw)
+    values = per_ip.where("column_name <> 'region'")
+    # A busy IP may send very many different long links.
+    in_lines = split_hot_keys_join(
+        values, listed.groupBy("ip").agg(F.sum("_k").alias("_k")), "ip", values.groupBy("ip").agg(F.count(F.lit(1)).alias("n")),
+        rows_per_split=rows_per_split)
+    in_regions = per_ip.where("column_name = 'region'").drop("value").join(
+        listed.where(char_count("region") > DETAIL_WIDTHS["region"]).withColumnRenamed("region", "value"), "ip")
+    details = in_lines.unionByName(in_regions).groupBy("column_name", "value").agg(
+        F.sum(F.col("_c") * F.col("_k")).cast("bigint").alias("n_rows"))
     browsers = (
         report.where(char_count("browser") > REPORT_WIDTHS["browser"])
         .groupBy(F.col("browser").alias("value"))
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit("browser").alias("column_name"), "value", "n_rows")
     )
-    out = from_lines("link").unionByName(from_lines("user_agent")).unionByName(regions).unionByName(browsers)
-    return out.select("column_name", "value", char_count("value").cast("int").alias("length"), "n_rows")
+    return details.unionByName(browsers).select("column_name", "value", char_count("value").cast("int").alias("length"), "n_rows")
 
 
 def match_summary(log_raw: DataFrame, ip_raw: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from rawreport.sources.tables import (
     read_lines,
     read_table,
     replace,
+    replace_days,
     save_if_missing,
     scratch_root,
     write_partitioned,
@@ -26,6 +27,7 @@ __all__ = [
     "read_lines",
     "read_table",
     "replace",
+    "replace_days",
     "save_if_missing",
     "scratch_root",
     "stage",

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,6 +115,28 @@ def write_partitioned(df: DataFrame, table: str, column: str) -> None:
     )
 
 
+def replace_days(rows: DataFrame, table: str, column: str, days: Collection[date]) -> None:
+    """Replace the rows of these days in a table partitioned by the date ``column``.
+
+    ``rows`` holds rows of these days only. All other partitions stay as they are stored. A day
+    without new rows ends up empty.
+    """
+    spark = rows.sparkSession
+    written = {r[0] for r in rows.select(column).distinct().collect()}
+    if not written <= set(days):
+        raise ValueError(f"rows of other days than those to replace: {sorted(map(str, written - set(days)))[:5]}")
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        replace(spark, rows.hint("rebalance", column), table)
+    finally:
+        spark.conf.set(setting, before)
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(table).schema if f.name != column)
+    for day in sorted(set(days) - written):
+        spark.sql(f"INSERT OVERWRITE {table} PARTITION ({column} = DATE '{day}') SELECT {nothing} WHERE false")
+
+
 def read_line_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """``[source_table, data]``: the lines of every text file of each named folder."""
     frames = [read_lines(spark, path).select(F.lit(name).alias("source_table"), "data") for name, path in folders.items()]

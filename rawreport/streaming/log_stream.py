@@ -5,15 +5,13 @@ The IP lookup is a static DataFrame joined to each micro-batch (stream-static jo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rawreport.functions import browser_token, field, instant_to_wall_clock, ts14_instant
-from rawreport.operators.staging import stage
 from rawreport.plans import weblog
-from rawreport.sources.tables import local_path
-from rawreport.streaming.common import BATCH_COLUMN, write_batch
+from rawreport.streaming.common import Versions, write_batch
 
 LINE_SCHEMA = "data string"
 DETAIL_SCHEMA = "dt date, link string, user_agent string, region string"
@@ -79,12 +77,12 @@ def start_top_browser_stream(
     which Spark logs and reuses on a replay, so a pair is new in a batch exactly when
     the two are equal. Each batch adds its new pairs to the previous
     (region, browser) counts and writes counts and winners under
-    ``result_path/{usage,winners}/batch_id=N``; ``read_latest_batch`` on ``winners``
-    returns the current winners. Repeated or late lines add nothing.
+    ``result_path/{usage,winners}``, of which only the newest versions are kept;
+    ``current_top_browsers`` returns the winners. Repeated or late lines add nothing.
     """
     spark = lines.sparkSession
     dim = weblog.ip_dimension(ip_raw).select("ip", "region")
-    usage_path, winners_path = f"{result_path}/usage", f"{result_path}/winners"
+    usage, winners = Versions(spark, f"{result_path}/usage", USAGE_SCHEMA), Versions(spark, f"{result_path}/winners", WINNER_SCHEMA)
     pairs = (
         lines.select(
             field("data", 1).alias("ip"),
@@ -101,37 +99,20 @@ def start_top_browser_stream(
         delta = (
             fresh.join(dim, "ip").groupBy("region", "browser").agg(F.count(F.lit(1)).alias("use_count"))
         )
-        earlier = _previous_usage(spark, usage_path, batch_id)
-        usage = (
-            earlier.unionByName(delta)
+        counts = (
+            usage.read(batch_id - 1).unionByName(delta)
             .groupBy("region", "browser")
             .agg(F.sum("use_count").cast("bigint").alias("use_count"))
         )
-        usage = stage(usage, "browser_usage")
-        write_batch(usage, usage_path, batch_id)
-        write_batch(weblog.top_browsers(usage), winners_path, batch_id)
+        winners.write(weblog.top_browsers(usage.write(counts, batch_id)), batch_id)
 
     writer = pairs.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
-def _previous_usage(spark, usage_path: str, batch_id: int) -> DataFrame:
-    """Counts written by the newest batch before ``batch_id`` (empty at the start)."""
-    import os
-
-    empty = spark.createDataFrame([], USAGE_SCHEMA)
-    folder = local_path(usage_path)
-    if not os.path.isdir(folder):
-        return empty
-    done = sorted(
-        int(name.split("=", 1)[1])
-        for name in os.listdir(folder)
-        if name.startswith(f"{BATCH_COLUMN}=") and int(name.split("=", 1)[1]) < batch_id
-        and os.path.exists(os.path.join(folder, name, "_SUCCESS"))
-    )
-    if not done:
-        return empty
-    return spark.read.schema(USAGE_SCHEMA).parquet(f"{usage_path}/{BATCH_COLUMN}={done[-1]}")
+def current_top_browsers(spark: SparkSession, result_path: str) -> DataFrame:
+    """``[region, browser]``: the winners that the stream published last."""
+    return Versions(spark, f"{result_path}/winners", WINNER_SCHEMA).newest()
 
 
 def start_hourly_hits_stream(

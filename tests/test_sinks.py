@@ -2,6 +2,7 @@
 
 import os
 import uuid
+import zipfile
 from collections import Counter
 
 import pytest
@@ -126,6 +127,18 @@ def test_workbook_round_trip_keeps_text_exactly(spark, scratch):
     assert all(name.endswith(".xlsx") for name in os.listdir(folder))
 
 
+def test_workbooks_go_to_any_file_system(spark, scratch):
+    # A path that only Spark's file systems can open.
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./out", f"file://{scratch}")
+    df = spark.range(10).selectExpr("string(id) AS phone", "'a' AS name", "'b' AS test", "'c' AS verdict")
+    for n in (4, 2):
+        export_workbooks(df.repartition(n), "viewfs://exports/out/wb", lab_jobs.REPORT_HEADERS)
+        assert local_rows(lab_jobs.read_report_export(spark, "viewfs://exports/out/wb")) == local_rows(df)
+    for name in os.listdir(os.path.join(scratch, "wb")):
+        with zipfile.ZipFile(os.path.join(scratch, "wb", name)) as workbook:
+            assert workbook.testzip() is None and workbook.comment == b"\n"
+
+
 def test_empty_report_gives_a_workbook_with_the_header_row(spark, scratch):
     from rawreport.sources.workbooks import read_sheet_rows
 

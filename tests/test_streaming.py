@@ -2,11 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rawreport.plans import lab, weblog
+from rawreport.sources.files import names
 from rawreport.streaming import lab_stream, log_stream
-from rawreport.streaming.common import file_stream, read_batches, read_changelog, read_latest_batch, run
+from rawreport.streaming.common import file_stream, read_batches, read_changelog, run
 from tests.helpers import local_rows
 from tests.test_lab_cases import inputs as lab_inputs
 from tests.test_weblog_cases import IPS, LOG, lines, log_line
@@ -45,7 +47,7 @@ def test_top_browser_stream_equals_batch_report(spark, scratch):
     feed_and_restart(spark, lines(spark, log), scratch, lambda src: log_stream.start_top_browser_stream(
         file_stream(spark, src, log_stream.LINE_SCHEMA, 1), ips, out, ck))
     want = weblog.top_browsers(weblog.browser_usage(weblog.distinct_visitors(lines(spark, log), ips)))
-    assert local_rows(read_latest_batch(spark, f"{out}/winners", log_stream.WINNER_SCHEMA)) == local_rows(want)
+    assert local_rows(log_stream.current_top_browsers(spark, out)) == local_rows(want)
 
 
 def test_hourly_stream_counts_late_lines_within_allowance(spark, scratch):
@@ -93,12 +95,28 @@ def test_decode_stream_splits_quarantine_once(spark, scratch):
     assert local_rows(q.unionByName(d)) == local_rows(lab.decode_strict(res, tst))
 
 
-def test_lenient_report_stream_holds_rows_until_patients_qualify(spark, scratch):
+def test_top_browser_stream_keeps_few_versions(spark, scratch):
+    ips = lines(spark, IPS)
+    src, out, ck = (os.path.join(scratch, n) for n in ("src", "out", "ck"))
+    os.makedirs(src)
+    for i, f in enumerate(arrive(spark, lines(spark, LOG * 3), src, 8)):
+        os.link(f, os.path.join(src, f"{i}.parquet"))
+    run(log_stream.start_top_browser_stream(file_stream(spark, src, log_stream.LINE_SCHEMA, 1), ips, out, ck))
+    assert len(names(spark, f"{out}/usage")) == len(names(spark, f"{out}/winners")) == 3
+    want = weblog.top_browsers(weblog.browser_usage(weblog.distinct_visitors(lines(spark, LOG), ips)))
+    assert local_rows(log_stream.current_top_browsers(spark, out)) == local_rows(want)
+    # A version that was not finished is not read.
+    os.makedirs(os.path.join(out, "winners", "batch_id=99"))
+    assert local_rows(log_stream.current_top_browsers(spark, out)) == local_rows(want)
+
+
+@pytest.mark.parametrize("rows_per_split", [1_000_000, 5])
+def test_lenient_report_stream_holds_rows_until_patients_qualify(spark, scratch, rows_per_split):
     res, tst, pat = lab_inputs(spark)
-    # A number for an unknown test must not stop the stream.
-    res = res.unionByName(spark.createDataFrame([(1, "ZZZ", "5"), (None, "GLU", "9")], res.schema))
+    # A number for an unknown test must not stop the stream, and one patient has most of the results.
+    more = [(1, "ZZZ", "5"), (None, "GLU", "9")] + [(1, "GLU", str(i % 13)) for i in range(80)]
+    res = res.unionByName(spark.createDataFrame(more, res.schema))
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     feed_and_restart(spark, res, scratch, lambda src: lab_stream.start_lenient_report_stream(
-        file_stream(spark, src, lab_stream.RESULT_SCHEMA, 1), tst, pat, out, ck), parts=4)
-    got = spark.read.schema(lab_stream.REPORT_SCHEMA).parquet(out)
-    assert local_rows(got) == local_rows(lab.report_lenient(res, tst, pat))
+        file_stream(spark, src, lab_stream.RESULT_SCHEMA, 1), tst, pat, out, ck, rows_per_split=rows_per_split), parts=4)
+    assert local_rows(lab_stream.read_lenient_report(spark, out)) == local_rows(lab.report_lenient(res, tst, pat))
