@@ -8,6 +8,7 @@ and only those blocks are multiplied. The bounds are exact: no link is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -26,6 +27,8 @@ SIZE = 5
 PERCENT = 80
 BLOCK = 1024
 COLUMNS = 4096
+#: Slots, a bit each, that tell which documents are read a second time: at most 8 MB.
+SLOTS = 1 << 26
 
 
 def shingle_sets(texts: Texts, size: int) -> Iterator[np.ndarray]:
@@ -186,6 +189,21 @@ def _multiply(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``wanted``, and with all whose key is.
+
+    The filter is a bit map of fixed size, so a join after it moves few rows in vain.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS)) + 1
+    bits = wanted.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (
+        rows.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "_bucket")
+        .where(byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) > 0).drop("_bucket", "_bits"))
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SIZE, percent: int = PERCENT
 ) -> DataFrame:
@@ -215,11 +233,12 @@ def near_duplicates(
         "signatures",
     )
     members = described.where("hash is null").select("doc_id", "n", "set", "known")
-    # Dealt out once, by hash, for both the count and the join with it.
-    signs = described.where("hash is not null").select("hash", "set").repartition("hash")
+    # Dealt out once, by hash, for both the count and the join with it. Hashes that several sets of
+    # a batch share go under set 0, not NULL: a filter on NULLs would make Spark deal the rows out twice.
+    signs = described.where("hash is not null").select("hash", F.coalesce("set", F.lit(0)).alias("set")).repartition("hash")
 
     repeated = signs.groupBy("hash").agg(
-        F.min("set").alias("lo"), F.max("set").alias("hi"), F.bool_or(F.col("set").isNull()).alias("common")
+        F.min("set").alias("lo"), F.max("set").alias("hi"), F.bool_or(F.col("set") == 0).alias("common")
     ).where("common or lo < hi").select("hash")
     elsewhere = signs.join(repeated.hint("merge"), "hash").groupBy("set").agg(F.count(F.lit(1)).alias("met"))
     sets = members.where("n > 0").groupBy("set").agg(
@@ -233,20 +252,24 @@ def near_duplicates(
     )
 
     whole = stage(
-        rows.join(left.select("doc_id", F.col("set").alias("wanted")).hint("merge"), rows["doc_id"].eqNullSafe(left["doc_id"]))
+        likely_among(rows, left, "doc_id").alias("r")
+        .join(left.select("doc_id", F.col("set").alias("wanted")).hint("merge").alias("l"), F.expr("r.doc_id <=> l.doc_id"))
         .select("wanted", "text")
         .mapInArrow(partial(_whole_sets, size=size), "set long, wanted long, hashes binary")
         .where("set = wanted").select("set", "hashes"),
         "sets",
     )
     roots = stage(_blocks(whole, percent), "blocks")
+    # Sets are named by their smallest document, so the smallest name that links reach is the answer.
+    names = left.select("set", F.struct("doc_id", "set").alias("name"))
     links = _links(whole, roots, percent)
-    classes = components(links, "a", "b")
-    placed = members.join(classes.withColumnRenamed("node", "set"), "set", "left").select(
-        "doc_id", "n", F.when(F.col("n") > 0, F.coalesce("root", "set")).alias("root"))
-    smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(smallest, "root", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    for end in ("a", "b"):
+        links = links.join(names.withColumnsRenamed({"set": end, "name": f"{end}_name"}), end)
+    classes = components(links, "a_name", "b_name").select(F.col("node.set").alias("set"), F.col("root.doc_id").alias("smallest"))
+    answers = sets.join(classes, "set", "left").select("set", F.when(F.col("smallest").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"))
+    return members.join(answers, "set", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def _signature_rows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -279,9 +302,19 @@ def _blocks(whole: DataFrame, percent: int) -> DataFrame:
 
 
 def _links(whole: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """``[a, b]``: enough links between sets to connect every class."""
+    """``[a, b]``: enough links between sets to connect every class.
+
+    Of two linked sets the larger is at most 100 / ``percent`` times as large. So the sets of a
+    large block are divided into bands of sizes, and each set only meets its own band and the next.
+    """
+    crowded = roots.groupBy("root").agg(F.count(F.lit(1)).alias("all")).where(F.col("all") > BLOCK)
+    band = F.floor(F.log(F.length("hashes") / 8) / (math.log(100 / percent) + 1e-9))
+    roots = (
+        roots.join(whole.select("set", band.alias("band")), "set").join(crowded, "root", "left")
+        .select("set", F.explode(F.when(F.col("all").isNull(), F.array("root")).otherwise(
+            F.array(F.xxhash64("root", "band"), F.xxhash64("root", F.col("band") - 1)))).alias("root")))
     sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("sets")).withColumn(
-        "cuts", F.ceil(F.col("sets") / BLOCK).cast("int"))
+        "cuts", F.ceil(F.col("sets") / BLOCK).cast("int")).where("sets > 1")
     placed = roots.join(sizes, "root").withColumn("cut", F.expr("int(pmod(xxhash64(set), cuts))"))
     # Tile (i, j) compares cut i with cut j; a cut meets itself in tile (i, i).
     tiles = F.expr("""transform(sequence(0, cuts - 1), other -> struct(
