@@ -1,9 +1,10 @@
 """Mix sources to target weights by copying or leaving out whole documents.
 
 A source's rate is its target over its size. Each document gets the whole part of the
-rate as copies, and the fraction is left as words to give away: documents are paired, and
-words move at random from one to the other until one has none or all of its own. No word
-is lost on the way, so a source's total stays on target up to its last open document.
+rate as copies, and the fraction is left as words to give away: each document, longest first,
+is paired with all the shorter ones of its group together, and words move at random from one
+side to the other until one has none or all of its own. No word is lost on the way, so a
+source's total stays on target up to its last open document, a short one.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rawreport.operators.staging import stage
@@ -21,7 +22,7 @@ from rawreport.session import ship_package
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST = 3.0
-#: Documents that one task pairs off in a row, and open documents that meet in one at the next level.
+#: Documents that are paired off in a row, and open documents that meet in one at the next level.
 GROUP, FAN_IN = 2_000, 64
 
 #: Fractions of a word below this are rounding errors.
@@ -54,68 +55,47 @@ def source_targets(sizes: dict, weights: Sequence[float] = WEIGHTS, most: float
     return targets
 
 
-def settle(words: float, size: float, other_words: float, other_size: float, draw: float) -> tuple[float, float]:
-    """Move words between two documents until one has none or all of its own.
+def settle(words: float, size: float, other_words: float, other_size: float, draw: float) -> float:
+    """Words of a document after an exchange with others, until one side has none or all of its own.
 
     Either side gives, with odds that keep the expected words of both as they are.
     """
     give, take = min(words, other_size - other_words), min(other_words, size - words)
-    if draw * (give + take) < take:
-        return words - give, other_words + give
-    return words + take, other_words - take
-
-
-def _changed(rows: pa.RecordBatch, words: np.ndarray, extra: np.ndarray, is_open: np.ndarray) -> pa.RecordBatch:
-    """``rows`` with their words left to give away, more copies, and whether they stay open."""
-    made = {"_words": words, "_copies": rows.column("_copies").to_numpy() + extra, "_open": is_open}
-    return pa.RecordBatch.from_arrays(
-        [pa.array(made[n]) if n in made else rows.column(n) for n in rows.schema.names], rows.schema.names)
+    return words - give if draw * (give + take) < take else words + take
 
 
 def _pair_off(batches: Iterator[pa.RecordBatch], level: int, last: bool) -> Iterator[pa.RecordBatch]:
-    """Settle rows in order within each group, which leaves one open document a group.
+    """Settle the documents of each group in order, which leaves one open.
 
     That one stays open for the next level, or at the last level is rounded at random.
-    Only the open document is held from one batch to the next.
+    ``_rest_words`` and ``_rest_size`` are what the documents after each one have in all. What
+    they gain or lose is handed out as they come, to each in proportion to what it can take.
     """
-    group, draws, held = None, None, None  # held: words, size, its place in this batch, its row if from an earlier one
+    group, draws, owed = None, None, 0.0
     for batch in batches:
-        words, sizes = batch.column("_words").to_numpy().copy(), batch.column("_size").to_numpy()
-        extra, is_open, ready = np.zeros(len(words), np.int64), np.zeros(len(words), bool), np.ones(len(words), bool)
-        earlier: list[pa.RecordBatch] = []
-
-        def close(held: list, taken: bool, still_open: bool = False) -> None:
-            left, _, at, row = held
-            if row is not None:
-                earlier.append(_changed(row, np.array([left]), np.array([int(taken)]), np.array([still_open])))
-            else:
-                words[at], extra[at], is_open[at] = left, taken, still_open
-
+        words, sizes, rest_words, rest_sizes = (
+            batch.column(c).to_numpy().astype(np.float64) for c in ("_words", "_size", "_rest_words", "_rest_size"))
+        extra, is_open = np.zeros(len(words), np.int64), np.zeros(len(words), bool)
         for i, g in enumerate(zip(batch.column("_source").to_pylist(), batch.column("_group").to_pylist(), strict=True)):
             if g != group:
-                if held:
-                    close(held, last and draws.random() * held[1] < held[0], not last)
-                held, group, draws = None, g, np.random.default_rng([level, *g])
-            if not 0 < words[i] < sizes[i]:
-                extra[i] = words[i] > 0
-                continue
-            new = [words[i], sizes[i], i, None]
-            if held:
-                held[0], new[0] = settle(*held[:2], *new[:2], draws.random())
-            both, held = [x for x in (held, new) if x], None
-            for x in both:
-                if ROUNDING < x[0] < x[1] - ROUNDING:
-                    held = x
-                else:
-                    close(x, x[0] > ROUNDING)
-        if held and held[3] is None:
-            ready[held[2]] = False
-            held = [*held[:3], batch.slice(held[2], 1)]
-        yield from earlier
-        yield _changed(batch, words, extra, is_open).filter(pa.array(ready))
-    if held:
-        taken = last and draws.random() * held[1] < held[0]
-        yield _changed(held[3], np.array([held[0]]), np.array([int(taken)]), np.array([not last]))
+                group, draws, owed = g, np.random.default_rng([level, *g]), 0.0
+            size, held, rest, rest_size = sizes[i], words[i], max(0.0, rest_words[i]), rest_sizes[i]
+            can, others_can = (size - held, rest_size - rest) if owed > 0 else (held, rest)
+            share = owed * can / (can + others_can) if can > 0 else 0.0
+            held, owed = min(max(held + share, 0.0), size), owed - share
+            if rest_size > 0 and ROUNDING < held < size - ROUNDING:
+                others = min(max(rest + owed, 0.0), rest_size)
+                after = settle(held, size, others, rest_size, draws.random())
+                held, owed = after, owed + held - after
+            if ROUNDING < held < size - ROUNDING:
+                is_open[i] = not last
+                extra[i] = last and draws.random() * size < held
+            else:
+                extra[i] = held > ROUNDING
+            words[i] = held
+        made = {"_words": words, "_copies": batch.column("_copies").to_numpy() + extra, "_open": is_open}
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(made[n]) if n in made else batch.column(n) for n in batch.schema.names], batch.schema.names)
 
 
 def mix_sources(
@@ -126,8 +106,8 @@ def mix_sources(
 
     Adds ``size`` (words), ``source_size``, ``target`` and ``copies``, from 0 to ``most``.
     Long documents are settled first, so a source's copied words miss its target by about one
-    short document, and never by more than its largest one. NULL is a
-    source of its own; texts without words get no copies. Reruns agree, as chance comes
+    of its shortest documents, unless one document is longer than all others of its source
+    together. NULL is a source of its own; repeated rows count as different documents; texts without words get no copies. Reruns agree, as chance comes
     from seeds fixed by group. One row per source reaches the driver, no document does.
 
     Documents are paired in groups of about 2,000, so a large source is dealt to many
@@ -155,12 +135,16 @@ def mix_sources(
             F.col("size").cast("double").alias("_size"),
             ((F.col("_rate") - F.floor("_rate")) * F.col("size")).alias("_words"), F.lit(True).alias("_open"))
     )
+    longest_first = [F.desc("size"), F.asc("_order")]
+    group = Window.partitionBy("_source", "_group")
     groups, level, decided = max((-(-r["rows"] // GROUP) for r in totals), default=1), 0, []
     while True:
         last = groups <= 1
+        rest = {f"_rest{c}": F.sum(c).over(group) - F.sum(c).over(group.orderBy(*longest_first).rowsBetween(Window.unboundedPreceding, 0))
+                for c in ("_words", "_size")}
         rows = stage(
-            rows.repartition("_source", "_group").sortWithinPartitions("_source", "_group", F.desc("size"), "_order")
-            .mapInArrow(partial(_pair_off, level=level, last=last), rows.schema), "mix")
+            rows.withColumns(rest).sortWithinPartitions("_source", "_group", *longest_first)
+            .mapInArrow(partial(_pair_off, level=level, last=last), rows.withColumns(rest).schema).drop(*rest), "mix")
         decided.append(rows.where("not _open"))
         if last:
             break

@@ -251,6 +251,15 @@ def test_archive_derivatives_refer_to_their_response(spark, tmp_path):
     assert found == 4
 
 
+def test_one_long_document_does_not_keep_its_source_off_target(spark):
+    # Source "a" has a document with a quarter of its words, and its target is not a whole multiple of its size.
+    rows = [(i, "w " * (20 + i % 7), "a") for i in range(60)] + [(60, "w " * 460, "a")] + [(100 + i, "w " * (30 + i % 9), "b") for i in range(90)]
+    for shift in range(0, 3000, 1000):
+        mixed = mix_sources(spark.createDataFrame([(i + shift, t, s) for i, t, s in rows], "doc_id long, text string, source string"))
+        for row in mixed.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target")).collect():
+            assert abs(row.taken - row.target) <= 40
+
+
 def test_archive_metadata_keeps_source_headers(spark):
     row = (1, "http://example.com/", "<p>x", {"Content-Type": "text/html", "WARC-IP-Address": "192.0.2.1"})
     made = derivatives(spark.createDataFrame([row, (2, None, None, None)], "key long, target_uri string, payload string, headers map<string,string>"))
