@@ -19,7 +19,9 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rawreport.functions import is_number, starts_with_any, to_number
@@ -544,3 +546,39 @@ def abnormal_test_pairs(classified: DataFrame) -> DataFrame:
         .join(single.select(F.col("test").alias("test_b"), F.col("n").alias("n_b")), "test_b")
         .select("test_a", "test_b", "n_both", "n_a", "n_b")
     )
+
+
+def _middle(values: DataFrame, name: str) -> DataFrame:
+    """``[test_id, name]``: the value at rank ceil(n / 2) of each test, from ``[test_id, x, n]``."""
+    up_to = Window.partitionBy("test_id").orderBy("x")
+    total = F.sum("n").over(Window.partitionBy("test_id"))
+    return (
+        values.withColumn("_upto", F.sum("n").over(up_to)).withColumn("_half", F.ceil(total / 2))
+        .where(F.col("_upto") >= F.col("_half")).groupBy("test_id").agg(F.min("x").alias(name)))
+
+
+def implausible_values(results: DataFrame, tests: DataFrame, k: float = 5) -> DataFrame:
+    """``[patient_id, test_id, value, median, spread]``: numbers far from the others of their test.
+
+    ``spread`` is the median distance from the test's median, and results more than ``k`` times
+    that away are listed. Medians are exact: equal values are counted before they are sorted,
+    so even a very common test is a short list. Tests without spread list nothing.
+    """
+    known = tests.select(F.col("id").alias("test_id")).distinct()
+    numbers = conform(results).withColumn("x", to_number("value")).where(F.col("x").isNotNull()).join(known, "test_id", "left_semi")
+    counts = stage(numbers.groupBy("test_id", "x").agg(F.count(F.lit(1)).alias("n")), "value_counts")
+    medians = _middle(counts, "median")
+    distances = counts.join(medians, "test_id").groupBy("test_id", F.abs(F.col("x") - F.col("median")).alias("x")).agg(F.sum("n").alias("n"))
+    scale = medians.join(_middle(distances, "spread"), "test_id").where("spread > 0")
+    return numbers.join(scale, "test_id").where(F.abs(F.col("x") - F.col("median")) > F.lit(float(k)) * F.col("spread")).select(
+        "patient_id", "test_id", "value", "median", "spread")
+
+
+def revise_ranges(tests: DataFrame, revisions: Mapping[str, tuple[float | None, float | None]]) -> DataFrame:
+    """The catalogue with new bounds for every row with exactly one of these ids."""
+    low, high = F.col("min_value").cast("double"), F.col("max_value").cast("double")
+    for test_id, (new_low, new_high) in revisions.items():
+        revised = F.col("id").eqNullSafe(F.lit(test_id))
+        low = F.when(revised, F.lit(new_low).cast("double")).otherwise(low)
+        high = F.when(revised, F.lit(new_high).cast("double")).otherwise(high)
+    return tests.withColumns({"min_value": low, "max_value": high})

@@ -175,3 +175,8 @@ def lab_abnormal_rate_by_test_lenient(spark: SparkSession, data_dir: str) -> Dat
 def lab_abnormal_test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which two tests are abnormal in the same patients, the strict way."""
     return lab.abnormal_test_pairs(lab_classify_strict(spark, data_dir))
+
+
+def lab_implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric results so far from the others of their test that a slip is likely."""
+    return lab.implausible_values(_results(spark, data_dir), _tests(spark, data_dir))

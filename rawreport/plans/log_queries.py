@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rawreport.plans import weblog
-from rawreport.plans.visits import visits
+from rawreport.plans.visits import page_transitions, request_bursts, visitor_retention, visits
 from rawreport.sources import read_table
 
 
@@ -176,3 +176,18 @@ def log_errors_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits of each listed IP, separated by more than half an hour of silence."""
     return visits(*_inputs(spark, data_dir))
+
+
+def log_page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which page visitors open next within a visit."""
+    return page_transitions(*_inputs(spark, data_dir))
+
+
+def log_request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busiest minute of each client IP."""
+    return request_bursts(read_table(spark, data_dir, "log_raw"))
+
+
+def log_visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visitors of each region come back in later weeks."""
+    return visitor_retention(*_inputs(spark, data_dir))

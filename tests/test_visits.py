@@ -2,11 +2,11 @@
 
 import random
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from rawreport.plans.visits import visit_parts, visits
+from rawreport.plans.visits import page_transitions, request_bursts, visit_parts, visitor_retention, visits
 from tests.test_weblog_cases import lines, log_line
 
 REGIONS = [("10.0.0.1", "b"), ("10.0.0.1", "a"), ("10.0.0.1", "a"), ("10.0.0.2", "c"), ("10.0.0.3", ""), ("10.0.0.9", "c")]
@@ -59,3 +59,49 @@ def test_a_busy_ip_is_dealt_out_by_time(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(tasks) > 4 and max(r[1] for r in tasks) < 1000
+
+
+def raw(rows):
+    return [log_line(ip, at.strftime("%Y%m%d%H%M%S"), link, "X/1") for ip, at, link in rows]
+
+
+def test_steps_between_pages_match_a_plain_computation(spark):
+    rows = [(ip, at, link + "?q=1" * (at.minute % 2)) for ip, at, link in made_up_log()]
+    log, ips = lines(spark, raw(rows) + [None, ""]), lines(spark, ["\t".join(r) for r in REGIONS])
+    listed, steps, seen = {ip for ip, _ in REGIONS}, Counter(), {}
+    for ip in listed:
+        before = None
+        for at, link in [*sorted((at, link) for i, at, link in rows if i == ip), (None, None)]:
+            page = link and link.split("?")[0]
+            joined = before and at and (at - before[0]).total_seconds() <= 1800
+            apart = ([(before[1], None)] if before else []) + ([(None, page)] if at else [])
+            for step in [(before[1], page)] if joined else apart:
+                steps[step] += 1
+                seen.setdefault(step, set()).add(ip)
+            before = (at, page)
+    want = {(*step, n, len(seen[step])) for step, n in steps.items()}
+    for piece in (600, 3600, 864000):
+        assert set(map(tuple, page_transitions(log, ips, slice_seconds=piece).collect())) == want
+
+
+def test_bursts_cross_slices_and_take_the_earliest_peak(spark):
+    start = datetime(2026, 3, 1, 23, 59, 0)
+    rows = [("a", start + timedelta(seconds=s), "/") for s in (0, 30, 59, 60, 61, 119, 500, 520, 530, 559, 560)] + [("", start, "/")]
+    for span in (1, 60, 4000):
+        want = set()
+        for ip in ("a", ""):
+            times = sorted(at for i, at, _ in rows if i == ip)
+            inside = {t: sum(0 <= (u - t).total_seconds() < span for u in times) for t in times}
+            peak = max(inside.values())
+            want.add((ip, len(times), peak, min(t for t in times if inside[t] == peak)))
+        for piece in (60, 3600):
+            assert set(map(tuple, request_bursts(lines(spark, raw(rows) + [None]), span, piece).collect())) == want
+
+
+def test_visitors_return_in_later_weeks(spark):
+    sunday = datetime(2026, 3, 1, 12)
+    rows = [(ip, sunday + timedelta(days=d), "/") for ip, d in (("10.0.0.1", 0), ("10.0.0.1", 1), ("10.0.0.1", 15), ("10.0.0.2", 0), ("10.0.0.2", 0), ("10.0.0.3", 1), ("10.0.0.5", 1))]
+    ips = lines(spark, ["10.0.0.1\tr", "10.0.0.2\tr", "10.0.0.2\ts", "10.0.0.3\tr"])
+    first, second = date(2026, 2, 23), date(2026, 3, 2)
+    assert set(map(tuple, visitor_retention(lines(spark, raw(rows)), ips).collect())) == {
+        ("r", first, 0, 2, 2, 1.0), ("r", first, 1, 1, 2, 0.5), ("r", first, 3, 1, 2, 0.5), ("r", second, 0, 1, 1, 1.0)}
