@@ -3,8 +3,8 @@
 Only built-in Spark functions run here. Each line chooses pairs of neighbouring words, all lines by
 one order, in which pairs of common words come last. Lines that chose the same pair are compared word
 by word, and near ones form groups. A changed word spoils at most two pairs, so of two lines that need
-``k`` changes to become equal, both have one in common among their first ``2 * (k + 1)``. Up to 19 words
-these are at most ``MOST_KEYS``, and no near pair is missed. Longer lines choose no more than that: the
+``k`` changes to become equal, both have one in common among their first ``2 * k + 1``, or one more
+where one more word allows one more change. Up to 18 words these are at most ``MOST_KEYS``, and no near pair is missed. Longer lines choose no more than that: the
 order is random among rare pairs, so of lines with a fifth of their words changed about 1 in 500 do not meet.
 """
 
@@ -28,8 +28,9 @@ BY_CHANCE = 0.1
 SLOTS, SAMPLE = 1 << 16, 0.05
 #: Parts that the lines of a group with a common key are kept in.
 SLICES = 64
-#: A letter of a script that puts no spaces between words, with its marks.
-UNSPACED = r"([\p{L}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]\p{M}*)"
+#: A letter of a script that puts no spaces between words, with its marks. These begin at Thai,
+#: and to look at the number first saves time on other letters; so do the plain ranges below.
+UNSPACED = r"([\x{E00}-\x{10FFFF}&&\p{L}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]\p{M}*)"
 
 
 def split_words(line: Column) -> Column:
@@ -38,7 +39,7 @@ def split_words(line: Column) -> Column:
     ascii_only = F.octet_length(lower) == F.length(lower)
     # The short pattern finds the same words in ASCII text, in a third of the time.
     words = F.when(ascii_only, F.split(lower, "[^a-z0-9]+")).otherwise(
-        F.split(F.regexp_replace(lower, UNSPACED, " $1 "), r"[^\p{L}\p{M}\p{N}]+"))
+        F.split(F.regexp_replace(lower, UNSPACED, " $1 "), r"[^a-z0-9\p{L}\p{M}\p{N}]+"))
     return F.array_remove(words, "")
 
 
@@ -63,25 +64,32 @@ def word_levels(rows: DataFrame) -> tuple[bytes, int]:
     return bytes(levels), max(0, int(3 * math.log2(BY_CHANCE * SAMPLE * total)))
 
 
-def meeting_keys(hashes: str, levels: tuple[bytes, int], percent: int, width: int) -> Column:
-    """The first runs of ``width`` words (1 or 2) of a line in an order that all lines share.
+def _run(level: Column, run: Column) -> Column:
+    """A run of words as a number with its frequency in the highest bits."""
+    return F.shiftleft(level, 55).bitwiseOR(run.bitwiseAND(F.lit((1 << 55) - 1)))
 
-    A run is a number with its frequency in the highest bits, 0 for all that are rare enough.
-    """
-    def level(word: Column) -> Column:
+
+def word_runs(line: Column, levels: bytes) -> Column:
+    """The words of a line as numbers that carry their level."""
+    def leveled(word: Column) -> Column:
         at = word.bitwiseAND(F.lit(SLOTS - 1)).cast("int") + 1
-        return F.ascii(F.substring(F.lit(levels[0]), at, F.lit(1)).cast("string")).cast("long")
+        return _run(F.ascii(F.substring(F.lit(levels), at, F.lit(1)).cast("string")).cast("long"), word)
+
+    return F.transform(F.transform(split_words(line), lambda word: F.xxhash64(word)), leveled)
 
-    def key(frequency: Column, run: Column) -> Column:
-        return F.shiftleft(frequency, 55).bitwiseOR(run.bitwiseAND(F.lit((1 << 55) - 1)))
 
-    runs = F.transform(hashes, lambda word: key(level(word), word))
+def meeting_keys(words: str, rare: int, percent: int, width: int) -> Column:
+    """The first runs of ``width`` words (1 or 2) of a line in an order that all lines share.
+
+    All pairs of words whose levels add up to ``rare`` or less are alike in that order.
+    """
+    runs, n = F.col(words), F.size(words)
+    needed = F.floor(n * (100 - percent) / 100) + 1
     if width == 2:
-        # Words that carry their level, so that each is looked up once.
-        runs = F.zip_with(F.slice(runs, 1, F.size(runs) - 1), F.slice(runs, 2, F.size(runs)), lambda a, b: key(
-            F.greatest(F.shiftright(a, 55) + F.shiftright(b, 55) - levels[1], F.lit(0)), F.xxhash64(a, b)))
-    changes = F.floor(F.size(hashes) * (100 - percent) / 100).cast("int")
-    return F.slice(F.sort_array(F.array_distinct(runs)), F.lit(1), F.least((changes + 1) * width, F.lit(MOST_KEYS)))
+        runs = F.zip_with(F.slice(words, F.lit(1), n - 1), F.slice(words, F.lit(2), n), lambda a, b: _run(
+            F.greatest(F.shiftright(a, 55) + F.shiftright(b, 55) - rare, F.lit(0)), F.xxhash64(a, b)))
+        needed = F.greatest(2 * needed - 1, 2 * F.floor((n + 1) * (100 - percent) / 100))
+    return F.array_distinct(F.slice(F.sort_array(runs), F.lit(1), F.least(needed, F.lit(MOST_KEYS)).cast("int")))
 
 
 def line_table(rows: DataFrame, min_words: int, percent: int) -> DataFrame:
@@ -91,13 +99,15 @@ def line_table(rows: DataFrame, min_words: int, percent: int) -> DataFrame:
     sign can make the difference. Only lines of ``min_words`` or more have ``keys``, the
     hashes to meet others by, and ``code``, one of 128 characters for each word.
     """
+    levels, rare = word_levels(rows)
+
     def hashes(line: Column) -> Column:
         return F.struct(
-            F.transform(split_words(line), lambda word: F.xxhash64(word)).alias("hashes"), F.xxhash64(F.trim(line, F.lit(" \t\r"))).alias("exact"))
+            word_runs(line, levels).alias("hashes"), F.xxhash64(F.trim(line, F.lit(" \t\r"))).alias("exact"))
 
     # Pairs of words are the better keys, but only if the changes allowed cannot spoil all of them.
     width = 2 if min_words > 1 and all(2 * (n * (100 - percent) // 100) < n - 1 for n in range(min_words, min_words + 200)) else 1
-    keys = meeting_keys("hashes", word_levels(rows), percent, width)
+    keys = meeting_keys("hashes", rare, percent, width)
     code = F.array_join(F.transform("hashes", lambda h: F.char(h.bitwiseAND(F.lit(127)))), "")
     long = F.size("hashes") >= min_words
     # All lines are hashed before they become rows: a filter on rows would hash them a second time.
