@@ -1,11 +1,9 @@
 """Remove lines that repeat, word for word or nearly, across or within documents.
 
-Only built-in Spark functions run here. Each line chooses pairs of neighbouring words, all lines by
-one order, in which pairs of common words come last. Lines that chose the same pair are compared word
-by word, and near ones form groups. A changed word spoils at most two pairs, so of two lines that need
-``k`` changes to become equal, both have one in common among their first ``2 * k + 1``, or one more
-where one more word allows one more change. Up to 18 words these are at most ``MOST_KEYS``, and no near pair is missed. Longer lines choose no more than that: the
-order is random among rare pairs, so of lines with a fifth of their words changed about 1 in 500 do not meet.
+Only built-in Spark functions run here. A changed word spoils at most two pairs of neighbouring
+words, so of two lines that need ``k`` changes to become equal, both have one pair in common among
+their ``2 * k + 1`` rarest, or one more where one more word allows one more change. Lines meet by
+these, are compared word by word, and form groups.
 """
 
 from __future__ import annotations
@@ -20,10 +18,6 @@ from rawreport.operators.staging import stage
 
 MIN_WORDS = 5
 PERCENT = 80
-#: Pairs that a line chooses at most.
-MOST_KEYS = 8
-#: Other lines that a pair of words may be expected in by chance, before it counts as common.
-BY_CHANCE = 0.1
 #: Slots of the table of word frequencies, and the share of documents it is estimated from.
 SLOTS, SAMPLE = 1 << 16, 0.05
 #: Parts that the lines of a group with a common key are kept in.
@@ -49,19 +43,18 @@ def similar(a: Column, b: Column, percent: int) -> Column:
     return F.call_function("levenshtein", a, b, most) >= 0  # -1 beyond the limit, where it stops counting
 
 
-def word_levels(rows: DataFrame) -> tuple[bytes, int]:
-    """How frequent words are, from 0 to 127 on a logarithmic scale, by the low bits of their hash.
+def word_levels(rows: DataFrame) -> bytes:
+    """How frequent words are, on a logarithmic scale from 0 to 127, by the low bits of their hash.
 
-    The number is the greatest sum of two levels at which words are neighbours by chance in fewer
-    than ``BY_CHANCE`` places. Only the order in which lines choose pairs depends on these estimates.
+    Only the order in which lines choose their keys depends on it, so an estimate is enough:
+    it decides how many lines are compared, not which are found.
     """
     words = rows.sample(SAMPLE, seed=1).select(F.explode(split_words(F.col("_text"))).alias("word"))
     slot = F.xxhash64("word").bitwiseAND(F.lit(SLOTS - 1))
-    levels, total = bytearray(SLOTS), 1
+    levels = bytearray(SLOTS)
     for at, n in words.groupBy(slot.alias("slot")).count().collect():
         levels[at] = min(127, int(3 * math.log2(n + 1)))
-        total += n
-    return bytes(levels), max(0, int(3 * math.log2(BY_CHANCE * SAMPLE * total)))
+    return bytes(levels)
 
 
 def _run(level: Column, run: Column) -> Column:
@@ -78,18 +71,15 @@ def word_runs(line: Column, levels: bytes) -> Column:
     return F.transform(F.transform(split_words(line), lambda word: F.xxhash64(word)), leveled)
 
 
-def meeting_keys(words: str, rare: int, percent: int, width: int) -> Column:
-    """The first runs of ``width`` words (1 or 2) of a line in an order that all lines share.
-
-    All pairs of words whose levels add up to ``rare`` or less are alike in that order.
-    """
+def meeting_keys(words: str, percent: int, width: int) -> Column:
+    """The rarest runs of ``width`` words (1 or 2) of a line, as many as make near lines share one."""
     runs, n = F.col(words), F.size(words)
     needed = F.floor(n * (100 - percent) / 100) + 1
     if width == 2:
         runs = F.zip_with(F.slice(words, F.lit(1), n - 1), F.slice(words, F.lit(2), n), lambda a, b: _run(
-            F.greatest(F.shiftright(a, 55) + F.shiftright(b, 55) - rare, F.lit(0)), F.xxhash64(a, b)))
+            F.shiftright(a, 55) + F.shiftright(b, 55), F.xxhash64(a, b)))
         needed = F.greatest(2 * needed - 1, 2 * F.floor((n + 1) * (100 - percent) / 100))
-    return F.array_distinct(F.slice(F.sort_array(runs), F.lit(1), F.least(needed, F.lit(MOST_KEYS)).cast("int")))
+    return F.array_distinct(F.slice(F.sort_array(runs), F.lit(1), needed.cast("int")))
 
 
 def line_table(rows: DataFrame, min_words: int, percent: int) -> DataFrame:
@@ -99,7 +89,7 @@ def line_table(rows: DataFrame, min_words: int, percent: int) -> DataFrame:
     sign can make the difference. Only lines of ``min_words`` or more have ``keys``, the
     hashes to meet others by, and ``code``, one of 128 characters for each word.
     """
-    levels, rare = word_levels(rows)
+    levels = word_levels(rows)
 
     def hashes(line: Column) -> Column:
         return F.struct(
@@ -107,7 +97,7 @@ def line_table(rows: DataFrame, min_words: int, percent: int) -> DataFrame:
 
     # Pairs of words are the better keys, but only if the changes allowed cannot spoil all of them.
     width = 2 if min_words > 1 and all(2 * (n * (100 - percent) // 100) < n - 1 for n in range(min_words, min_words + 200)) else 1
-    keys = meeting_keys("hashes", rare, percent, width)
+    keys = meeting_keys("hashes", percent, width)
     code = F.array_join(F.transform("hashes", lambda h: F.char(h.bitwiseAND(F.lit(127)))), "")
     long = F.size("hashes") >= min_words
     # All lines are hashed before they become rows: a filter on rows would hash them a second time.

@@ -176,6 +176,40 @@ def test_near_lines_meet_though_other_lines_with_their_words_are_more_frequent(s
     assert [rows[i] for i in range(10)] == [near[0], "", *frequent]
 
 
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_kept_lines_equal_a_comparison_of_all_pairs(spark):
+    """Made-up lines of few different words, with words replaced, left out and put in."""
+    draw = np.random.default_rng(11)
+    vocabulary = sentence(60, 4000).split()
+    lines = [list(draw.choice(vocabulary, draw.integers(5, 18))) for _ in range(40)]
+    for line in lines[:40]:
+        for _ in range(2):
+            near = list(line)
+            for _ in range(draw.integers(1, 4)):
+                at, how = draw.integers(len(near)), draw.integers(3)
+                near[at : at + (how != 1)] = [] if how == 0 and len(near) > 5 else [draw.choice(vocabulary)]
+            lines.append(near)
+    root = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if 100 * word_edits(a, b) <= 20 * max(len(a), len(b)) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    path = os.path.join(spark.conf.get("spark.checkpoint.dir"), "made-up-varied-lines")
+    texts = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.mode("overwrite").parquet(path)
+    kept = {r.doc_id for r in dedup_lines(spark.read.parquet(path)).collect() if r.text}
+    assert kept == set(root) and len(kept) < len(lines)
+
+
 def test_one_document_of_each_group_stays(spark, docs):
     kept = Counter(r.text for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect())
     same = [t for t in TEXTS if (t or "").lower().startswith(BASE[:100])]
