@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rawreport.llm.graph import components
@@ -20,6 +20,8 @@ MIN_WORDS = 5
 PERCENT = 80
 #: Slots of the table of word frequencies, and the share of documents it is estimated from.
 SLOTS, SAMPLE = 1 << 16, 0.05
+#: Bits of a word pair's hash. Two pairs that get the same cost a comparison, not a wrong result.
+KEY_BITS = 40
 #: Parts that the lines of a group with a common key are kept in.
 SLICES = 64
 #: A letter of a script that puts no spaces between words, with its marks. These begin at Thai,
@@ -57,9 +59,9 @@ def word_levels(rows: DataFrame) -> bytes:
     return bytes(levels)
 
 
-def _run(level: Column, run: Column) -> Column:
-    """A run of words as a number with its frequency in the highest bits."""
-    return F.shiftleft(level, 55).bitwiseOR(run.bitwiseAND(F.lit((1 << 55) - 1)))
+def _run(level: Column, run: Column, bits: int = 55) -> Column:
+    """A run of words as a number: its frequency above, and ``bits`` bits of its hash."""
+    return F.shiftleft(level, bits).bitwiseOR(run.bitwiseAND(F.lit((1 << bits) - 1)))
 
 
 def word_runs(line: Column, levels: bytes) -> Column:
@@ -77,7 +79,7 @@ def meeting_keys(words: str, percent: int, width: int) -> Column:
     needed = F.floor(n * (100 - percent) / 100) + 1
     if width == 2:
         runs = F.zip_with(F.slice(words, F.lit(1), n - 1), F.slice(words, F.lit(2), n), lambda a, b: _run(
-            F.shiftright(a, 55) + F.shiftright(b, 55), F.xxhash64(a, b)))
+            F.shiftright(a, 55) + F.shiftright(b, 55), F.xxhash64(a, b), KEY_BITS))
         needed = F.greatest(2 * needed - 1, 2 * F.floor((n + 1) * (100 - percent) / 100))
     return F.array_distinct(F.slice(F.sort_array(runs), F.lit(1), needed.cast("int")))
 
@@ -111,16 +113,28 @@ def line_table(rows: DataFrame, min_words: int, percent: int) -> DataFrame:
     )
 
 
-def near_lines(lines: DataFrame, percent: int) -> DataFrame:
+def near_lines(found: DataFrame, percent: int) -> DataFrame:
     """``[line, other]``: links that join all different lines that are nearly equal into groups.
 
-    ``lines`` is distinct. Among the lines that share a key every one is first compared with
-    one of them, which makes one group of a mass of near copies. Then all lines that
-    share a key and are still in different groups are compared, so no near pair is left out.
+    ``found`` may hold copies of a line. Among the lines that share a key every one is first
+    compared with one of them, the hub, which makes one group of a mass of near copies. Then all
+    lines that share a key and are still in different groups are compared, so no near pair is
+    left out. Most keys belong to one line only, so keys are moved once, to find the others.
     """
-    codes = lines.where("code is not null").select("line", "code")
+    keys = found.select("line", F.length("code").alias("size"), F.explode("keys").alias("key"))
+    by_line = Window.partitionBy("key").orderBy("line")
+    shared = stage(
+        keys.select(
+            "key", "line", "size", F.lag("line").over(by_line).alias("before"),
+            F.first("line").over(by_line).alias("hub"), F.first("size").over(by_line).alias("hub_size"))
+        .where("line <> hub and line <> before").drop("before"), "shared_keys")
+    meeting = shared.select("line").unionByName(shared.select(F.col("hub").alias("line"))).distinct()
+    codes = stage(found.select("line", "code").join(meeting, "line", "left_semi").dropDuplicates(["line"]), "codes")
     others = codes.select(F.col("line").alias("other"), F.col("code").alias("other_code"))
 
+    def sized(a: str, b: str) -> Column:
+        return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+
     def compare(pairs: DataFrame) -> DataFrame:
         return (
             pairs.select(F.least("line", "other").alias("line"), F.greatest("line", "other").alias("other")).distinct()
@@ -128,24 +142,20 @@ def near_lines(lines: DataFrame, percent: int) -> DataFrame:
             .where(similar(F.col("code"), F.col("other_code"), percent)).select("line", "other")
         )
 
-    keys = lines.select("line", F.length("code").alias("size"), F.explode("keys").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("line").alias("hub"), F.max("line").alias("last")).where("hub < last").drop("last")
-    shared = stage(keys.join(hubs, "key"), "shared_keys")
-    near_hubs = stage(compare(shared.where("line <> hub").select("line", F.col("hub").alias("other"))), "near_hubs")
+    near_hubs = stage(compare(shared.where(sized("size", "hub_size")).select("line", F.col("hub").alias("other"))), "near_hubs")
 
     groups = components(near_hubs, "line", "other").withColumnRenamed("node", "line")
     placed = shared.join(groups, "line", "left").withColumn("root", F.coalesce("root", "line"))
-    # Lines of one group travel together, in slices, so that pairs within a group are never made.
-    slices = placed.groupBy("key", "root", F.pmod("line", F.lit(SLICES)).alias("slice")).agg(
-        F.first("hub").alias("hub"), F.collect_list(F.struct("line", "size")).alias("members"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("key")
-    slices = stage(slices.join(mixed, "key", "left_semi"), "mixed_keys")
+    # Lines of one group travel together, in slices, so that pairs within a group are never made.
+    slices = stage(
+        placed.join(mixed, "key", "left_semi").groupBy("key", "root", F.pmod("line", F.lit(SLICES)).alias("slice"))
+        .agg(F.collect_list(F.struct("line", "size")).alias("members")), "mixed_keys")
     pairs = (
         slices.alias("a").join(slices.alias("b"), F.expr("a.key = b.key and a.root < b.root"))
-        .select("a.hub", F.explode("a.members").alias("a"), F.col("b.members").alias("members"))
-        .select("hub", "a", F.explode("members").alias("b"))
-        .where("a.line <> hub and b.line <> hub")
-        .where(F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent)
+        .select(F.explode("a.members").alias("a"), F.col("b.members").alias("members"))
+        .select("a", F.explode("members").alias("b"))
+        .where(sized("a.size", "b.size"))
         .select(F.col("a.line").alias("line"), F.col("b.line").alias("other"))
     )
     return near_hubs.unionByName(compare(pairs))
@@ -165,18 +175,13 @@ def dedup_lines(
     read, as a scan of files does.
     """
     rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    found = stage(line_table(rows.select("_row", F.col(doc_id).alias("_id"), F.col(text).alias("_text")), min_words, percent), "lines")
-    lines = stage(
-        found.groupBy("line").agg(
-            F.count(F.lit(1)).alias("copies"), F.min(F.struct("_id", "_row", "pos")).alias("first"),
-            F.first("keys").alias("keys"), F.first("code").alias("code")),
-        "distinct_lines",
-    )
-    groups = components(near_lines(lines, percent), "line", "other")
-    grouped = lines.select("line", "copies", "first").join(groups.withColumnRenamed("node", "line"), "line", "left")
+    found = stage(line_table(rows.select("_row", F.col(doc_id).alias("_id"), F.col(text).alias("_text")), min_words, percent), "lines", "zstd")
+    groups = components(near_lines(found, percent), "line", "other")
+    lines = found.groupBy("line").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("_id", "_row", "pos")).alias("first"))
+    grouped = stage(
+        lines.join(groups.withColumnRenamed("node", "line"), "line", "left").where("copies > 1 or root is not null"), "repeated_lines")
     firsts = grouped.where("root is not null").groupBy("root").agg(F.min("first").alias("kept"))
-    repeated = grouped.join(firsts, "root", "left").where("copies > 1 or root is not null").select(
-        "line", F.coalesce("kept", "first").alias("kept"))
+    repeated = grouped.join(firsts, "root", "left").select("line", F.coalesce("kept", "first").alias("kept"))
     dropped = (
         found.select("_row", "pos", "line").join(repeated, "line")
         .where("_row <> kept._row or pos <> kept.pos")

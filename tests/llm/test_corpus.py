@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rawreport.llm import words
+from rawreport.llm import line_dedup, words
 from rawreport.llm.fingerprints import PrefixHashes, edited, fingerprints, likeness
 from rawreport.llm.language_model import backoff_scores
 from rawreport.llm.line_dedup import dedup_lines
@@ -23,6 +23,7 @@ from rawreport.llm.quality import judge_quality
 from rawreport.llm.shards import shard
 from rawreport.llm.toxicity import fit_toxicity
 from rawreport.llm.warc import derivatives, describe, plain_text, write_warc
+from rawreport.operators.staging import stage
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -176,6 +177,13 @@ def test_near_lines_meet_though_other_lines_with_their_words_are_more_frequent(s
     assert [rows[i] for i in range(10)] == [near[0], "", *frequent]
 
 
+def test_the_keys_of_a_line_are_stored_once(docs, monkeypatch):
+    stored = []
+    monkeypatch.setattr(line_dedup, "stage", lambda df, *name: stored.append(df.columns) or stage(df, *name))
+    assert dedup_lines(docs).count() == len(ROWS)
+    assert sum("keys" in columns for columns in stored) == 1
+
+
 def word_edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
