@@ -1,6 +1,8 @@
 """Sinks on handmade rows: write modes, width checks, gates, workbooks, JDBC, text."""
 
+import io
 import os
+import tracemalloc
 import uuid
 import zipfile
 from collections import Counter
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from rawreport.operators import GateError
 from rawreport.plans import lab, lab_jobs, log_jobs, weblog
 from rawreport.sources import fresh_database, jdbc, read_line_folders
-from rawreport.sources.workbooks import export_workbooks
+from rawreport.sources.workbooks import export_workbooks, read_sheet_rows, write_workbook
 from tests.helpers import local_rows
 from tests.test_lab_cases import inputs as lab_inputs
 from tests.test_weblog_cases import IPS, LOG, lines, log_line
@@ -127,6 +129,20 @@ def test_workbook_round_trip_keeps_text_exactly(spark, scratch):
     assert all(name.endswith(".xlsx") for name in os.listdir(folder))
 
 
+def test_memory_does_not_grow_with_the_rows_of_a_sheet():
+    def peak(n):
+        out = io.BytesIO()
+        write_workbook(out, [("s", ["a", "b"], ((i, "text") for i in range(n)))])
+        tracemalloc.start()
+        try:
+            assert sum(1 for _ in read_sheet_rows(out.getvalue(), "s")) == n + 1
+            return tracemalloc.get_traced_memory()[1] - 2 * len(out.getvalue())
+        finally:
+            tracemalloc.stop()
+
+    assert peak(40_000) < 2 * peak(4_000)
+
+
 def test_workbooks_go_to_any_file_system(spark, scratch):
     # A path that only Spark's file systems can open.
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./out", f"file://{scratch}")
