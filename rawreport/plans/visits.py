@@ -27,21 +27,18 @@ def _begin_of_run(previous_end: Column, gap: int, window: Window) -> tuple[Colum
 
 
 def visit_parts(log_raw: DataFrame, gap: int = GAP, slice_seconds: int = SLICE) -> DataFrame:
-    """``[ip, begin, link, end, requests]``: requests per link of each part of a visit in one slice.
+    """``[ip, slice, link, begin, end, requests]``: requests per link of each part of a visit.
 
-    ``begin`` is the first request time of the part, and ``end`` the last one of the link in
-    it, in seconds. Lines without a valid request time are left out.
+    No slice of time is longer than ``gap``, so what an IP requests in one belongs to one
+    visit, and lines only need counting, not sorting. ``begin`` and ``end`` are the first and last
+    request times of the link there, in seconds. Lines without a valid request time are left out.
     """
+    slice_seconds = max(1, min(slice_seconds, gap))
     lines = log_raw.where(F.col("data").isNotNull()).select(
         field("data", 1).alias("ip"), F.unix_seconds(ts14_instant(field("data", 4))).alias("begin"), field("data", 5).alias("link"),
     ).where(F.col("begin").isNotNull()).withColumn("slice", F.floor(F.col("begin") / slice_seconds))
-    window = Window.partitionBy("ip", "slice").orderBy("begin")
-    opens, begin = _begin_of_run(F.lag("begin").over(window), gap, window)
-    return (
-        lines.withColumn("_opens", opens).withColumn("part", begin)
-        .groupBy("ip", "slice", "part", "link").agg(F.max("begin").alias("end"), F.count(F.lit(1)).alias("requests"))
-        .select("ip", F.col("part").alias("begin"), "link", "end", "requests")
-    )
+    return lines.groupBy("ip", "slice", "link").agg(
+        F.min("begin").alias("begin"), F.max("begin").alias("end"), F.count(F.lit(1)).alias("requests"))
 
 
 def visits(log_raw: DataFrame, ip_raw: DataFrame, gap: int = GAP, slice_seconds: int = SLICE) -> DataFrame:
@@ -52,11 +49,11 @@ def visits(log_raw: DataFrame, ip_raw: DataFrame, gap: int = GAP, slice_seconds:
     how finely the work is divided.
     """
     by_link = stage(visit_parts(log_raw, gap, slice_seconds), "visit_parts")
-    parts = by_link.groupBy("ip", "begin").agg(F.max("end").alias("end")).join(ip_dimension(ip_raw).select("ip", "region"), "ip")
+    parts = by_link.groupBy("ip", "slice").agg(F.min("begin").alias("begin"), F.max("end").alias("end")).join(ip_dimension(ip_raw).select("ip", "region"), "ip")
     window = Window.partitionBy("ip").orderBy("begin")
     opens, begin = _begin_of_run(F.lag("end").over(window), gap, window)
-    placed = parts.withColumn("_opens", opens).withColumn("visit_start", begin).select("ip", "begin", "region", "visit_start")
-    found = by_link.join(placed, ["ip", "begin"]).groupBy("ip", "region", "visit_start").agg(
+    placed = parts.withColumn("_opens", opens).withColumn("visit_start", begin).select("ip", "slice", "region", "visit_start")
+    found = by_link.join(placed, ["ip", "slice"]).groupBy("ip", "region", "visit_start").agg(
         F.max("end").alias("visit_end"), F.sum("requests").alias("requests"), F.count_distinct("link").alias("n_links"))
     return found.select(
         "ip", "region", *(instant_to_wall_clock(F.timestamp_seconds(c)).alias(c) for c in ("visit_start", "visit_end")), "requests", "n_links")

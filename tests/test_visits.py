@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import functions as F
 
 from rawreport.plans.visits import page_transitions, request_bursts, visit_parts, visitor_retention, visits
+from tests.test_approx_and_plans import plan_text
 from tests.test_weblog_cases import lines, log_line
 
 REGIONS = [("10.0.0.1", "b"), ("10.0.0.1", "a"), ("10.0.0.1", "a"), ("10.0.0.2", "c"), ("10.0.0.3", ""), ("10.0.0.9", "c")]
@@ -48,6 +49,11 @@ def test_visits_match_a_plain_computation(spark):
         assert Counter(map(tuple, visits(log, ips, gap, piece).collect())) == expected(rows, gap)
 
 
+def test_lines_are_counted_without_being_sorted(spark):
+    plan = plan_text(visit_parts(lines(spark, [log_line("10.0.0.1", "20260301000000", "/a", "X/1")])))
+    assert "Window" not in plan and "Sort" not in plan
+
+
 def test_a_busy_ip_is_dealt_out_by_time(spark):
     start = datetime(2026, 3, 1)
     busy = [("10.0.0.1", start + timedelta(seconds=60 * i), "/a") for i in range(3000)]
