@@ -6,11 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TS14_FORMAT = "yyyyMMddHHmmss"
-_TS14_SHAPE = r"^[0-9]{14}\z"
+# Six groups of digits behind an "x". A text of any other shape keeps its "x" and so is no time.
+_TS14_SHAPE = r"^x([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})\z"
 
 
-def _part(c: Column, pos: int, length: int) -> Column:
-    return F.substring(c, pos, length).cast("int")
+def _spelled_out(text: Column, zone: str = "") -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of 14 digits.
+
+    ``text`` stands in it only once, as a filter works out every mention anew, and here
+    that often means to split a whole line.
+    """
+    return F.regexp_replace(F.concat(F.lit("x"), text), _TS14_SHAPE, "$1-$2-$3 $4:$5:$6" + zone)
 
 
 def parse_ts14(text: Column) -> Column:
@@ -20,17 +26,7 @@ def parse_ts14(text: Column) -> Column:
     (hour 00-23, minute and second 00-59, leap years honoured). Truncated, empty,
     lettered or impossible values give NULL; nothing raises.
     """
-    ts = F.try_make_timestamp_ntz(
-        _part(text, 1, 4),
-        _part(text, 5, 2),
-        _part(text, 7, 2),
-        _part(text, 9, 2),
-        _part(text, 11, 2),
-        _part(text, 13, 2),
-    )
-    # make_timestamp accepts second 60 and rolls it into the next minute; a request
-    # time with second 60 is not a real time, so it is rejected here.
-    return F.when(text.rlike(_TS14_SHAPE) & (_part(text, 13, 2) < 60), ts)
+    return _spelled_out(text).try_cast("timestamp_ntz")
 
 
 def is_ts14(text: Column) -> Column:
@@ -45,16 +41,7 @@ def ts14_instant(text: Column) -> Column:
     same fields in UTC keeps every hour boundary equal to the wall-clock hour of the
     digits, with no daylight-saving gaps.
     """
-    instant = F.try_make_timestamp(
-        _part(text, 1, 4),
-        _part(text, 5, 2),
-        _part(text, 7, 2),
-        _part(text, 9, 2),
-        _part(text, 11, 2),
-        _part(text, 13, 2),
-        F.lit("UTC"),
-    )
-    return F.when(parse_ts14(text).isNotNull(), instant)
+    return _spelled_out(text, "Z").try_cast("timestamp")
 
 
 def instant_to_wall_clock(ts: Column) -> Column:

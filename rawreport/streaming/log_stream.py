@@ -131,10 +131,11 @@ def start_hourly_hits_stream(
     (hour, region) count to ``changelog_path/batch_id=N``, and ``read_changelog``
     keeps the latest count per key. Lines with invalid times are left out.
     """
-    parsed = lines.select(
-        field("data", 1).alias("ip"), ts14_instant(field("data", 4)).alias("event_time"),
-        F.xxhash64("data").alias("line_hash"),
-    ).where(F.col("ip").isNotNull() & F.col("event_time").isNotNull())
+    # Lines are split once, not again for each field and once more for the filter.
+    fields = lines.where(F.col("data").isNotNull()).select(F.split("data", "\t").alias("fields"), F.xxhash64("data").alias("line_hash"))
+    parsed = fields.select(
+        F.get("fields", F.lit(0)).alias("ip"), ts14_instant(F.get("fields", F.lit(3))).alias("event_time"), "line_hash",
+    ).where(F.col("event_time").isNotNull())
     counts = (
         _join_lookup(parsed.withWatermark("event_time", lateness), ip_raw)
         .groupBy(F.window("event_time", "1 hour").alias("w"), "region")

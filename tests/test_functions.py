@@ -34,3 +34,20 @@ def test_request_hour_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     for r in rows:
         assert r["got"] == r["ntz"]
+
+
+def test_only_real_times_of_14_digits_are_read(spark):
+    good = ["20260301000000", "20240229235959", "00010101000000", "99991231235959"]
+    bad = ["2026030100000", "202603010000000", "20260301240000", "20260301235960", "20260301006000", "20230229120000",
+           "20260001000000", "2026", "", "abc", "20260301000000\n", " 20260301000000", "2026030100000a", "+2026030100000", None]
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    for parse in (parse_ts14, ts14_instant):
+        assert [r["t"] for r in df.where(parse(F.col("t")).isNotNull()).collect()] == good
+
+
+def test_a_filter_on_the_request_time_splits_each_line_once(spark):
+    lines = spark.createDataFrame([("ip\t-\t-\t20260301000000",)], "data string")
+    for parse in (parse_ts14, ts14_instant):
+        kept = lines.where(parse(F.split_part("data", F.lit("\t"), F.lit(4))).isNotNull())
+        plan = kept._jdf.queryExecution().optimizedPlan().toString()
+        assert kept.count() == 1 and plan.lower().count("stringsplitsql") == 1
