@@ -9,6 +9,7 @@ these, are compared word by word, and form groups.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +46,25 @@ def similar(a: Column, b: Column, percent: int) -> Column:
     return F.call_function("levenshtein", a, b, most) >= 0  # -1 beyond the limit, where it stops counting
 
 
+def odd_words(hashes: str) -> list[Column]:
+    """``odd_high, odd_all``: which characters occur an odd number of times in the code of a line.
+
+    Characters 64 apart share a bit of the second; the first has only those from 64 on.
+    """
+    def bits(of: Callable[[Column], Column]) -> Column:
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda found, h: found.bitwiseXOR(
+            F.call_function("shiftleft", of(h), h.bitwiseAND(F.lit(63)).cast("int"))))
+
+    return [bits(lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(1))), bits(lambda h: F.lit(1).cast("long"))]
+
+
+def maybe_similar(a: str, b: str, percent: int) -> Column:
+    """False only for lines that are not ``similar``: a word edit changes at most two characters' counts."""
+    most = F.floor(F.greatest(f"{a}size", f"{b}size") * (100 - percent) / 100)
+    high, both = (F.col(f"{a}{odd}").bitwiseXOR(F.col(f"{b}{odd}")) for odd in ("odd_high", "odd_all"))
+    return F.bit_count(high) + F.bit_count(high.bitwiseXOR(both)) <= 2 * most
+
+
 def word_levels(rows: DataFrame) -> bytes:
     """How frequent words are, on a logarithmic scale from 0 to 127, by the low bits of their hash.
 
@@ -89,7 +109,7 @@ def line_table(rows: DataFrame, min_words: int, percent: int) -> DataFrame:
 
     ``line`` is the hash of all words, or below ``min_words`` of the text itself, as there a
     sign can make the difference. Only lines of ``min_words`` or more have ``keys``, the
-    hashes to meet others by, and ``code``, one of 128 characters for each word.
+    hashes to meet others by, ``code``, one of 128 characters for each word, and ``odd_words``.
     """
     levels = word_levels(rows)
 
@@ -101,6 +121,7 @@ def line_table(rows: DataFrame, min_words: int, percent: int) -> DataFrame:
     width = 2 if min_words > 1 and all(2 * (n * (100 - percent) // 100) < n - 1 for n in range(min_words, min_words + 200)) else 1
     keys = meeting_keys("hashes", percent, width)
     code = F.array_join(F.transform("hashes", lambda h: F.char(h.bitwiseAND(F.lit(127)))), "")
+    odd_high, odd_all = odd_words("hashes")
     long = F.size("hashes") >= min_words
     # All lines are hashed before they become rows: a filter on rows would hash them a second time.
     return (
@@ -109,7 +130,8 @@ def line_table(rows: DataFrame, min_words: int, percent: int) -> DataFrame:
         .where(F.size("hashes") > 0)
         .select(
             "_row", "_id", "pos", F.when(long, F.xxhash64("hashes")).otherwise(F.col("exact")).alias("line"),
-            F.when(long, keys).alias("keys"), F.when(long, code).alias("code"))
+            F.when(long, keys).alias("keys"), F.when(long, code).alias("code"),
+            F.when(long, odd_high).alias("odd_high"), F.when(long, odd_all).alias("odd_all"))
     )
 
 
@@ -129,36 +151,45 @@ def near_lines(found: DataFrame, percent: int) -> DataFrame:
             F.first("line").over(by_line).alias("hub"), F.first("size").over(by_line).alias("hub_size"))
         .where("line <> hub and line <> before").drop("before"), "shared_keys")
     meeting = shared.select("line").unionByName(shared.select(F.col("hub").alias("line"))).distinct()
-    codes = stage(found.select("line", "code").join(meeting, "line", "left_semi").dropDuplicates(["line"]), "codes")
-    others = codes.select(F.col("line").alias("other"), F.col("code").alias("other_code"))
+    codes = stage(found.select("line", "code", F.length("code").alias("size"), "odd_high", "odd_all").join(meeting, "line", "left_semi").dropDuplicates(["line"]), "codes")
+    others = codes.select(*(F.col(c).alias("other" if c == "line" else f"other_{c}") for c in codes.columns))
 
     def sized(a: str, b: str) -> Column:
         return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
     def compare(pairs: DataFrame) -> DataFrame:
         return (
-            pairs.select(F.least("line", "other").alias("line"), F.greatest("line", "other").alias("other")).distinct()
-            .join(codes, "line").join(others, "other")
+            pairs.join(codes.select("line", "code"), "line").join(others.select("other", "other_code"), "other")
             .where(similar(F.col("code"), F.col("other_code"), percent)).select("line", "other")
         )
 
-    near_hubs = stage(compare(shared.where(sized("size", "hub_size")).select("line", F.col("hub").alias("other"))), "near_hubs")
+    def different(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.least("line", "other").alias("line"), F.greatest("line", "other").alias("other")).distinct()
+
+    # Most lines that share a key are far from equal. A few bits tell, so their words need not be moved.
+    with_hubs = (
+        different(shared.where(sized("size", "hub_size")).select("line", F.col("hub").alias("other")))
+        .join(codes.drop("code"), "line").join(others.drop("other_code"), "other")
+        .where(maybe_similar("", "other_", percent)).select("line", "other")
+    )
+    near_hubs = stage(compare(with_hubs), "near_hubs")
 
     groups = components(near_hubs, "line", "other").withColumnRenamed("node", "line")
-    placed = shared.join(groups, "line", "left").withColumn("root", F.coalesce("root", "line"))
+    nodes = codes.drop("code").join(groups, "line", "left").withColumn("root", F.coalesce("root", "line"))
+    placed = shared.select("key", "line").join(nodes, "line")
     mixed = placed.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("key")
     # Lines of one group travel together, in slices, so that pairs within a group are never made.
     slices = stage(
         placed.join(mixed, "key", "left_semi").groupBy("key", "root", F.pmod("line", F.lit(SLICES)).alias("slice"))
-        .agg(F.collect_list(F.struct("line", "size")).alias("members")), "mixed_keys")
+        .agg(F.collect_list(F.struct("line", "size", "odd_high", "odd_all")).alias("members")), "mixed_keys")
     pairs = (
         slices.alias("a").join(slices.alias("b"), F.expr("a.key = b.key and a.root < b.root"))
         .select(F.explode("a.members").alias("a"), F.col("b.members").alias("members"))
         .select("a", F.explode("members").alias("b"))
-        .where(sized("a.size", "b.size"))
+        .where(sized("a.size", "b.size") & maybe_similar("a.", "b.", percent))
         .select(F.col("a.line").alias("line"), F.col("b.line").alias("other"))
     )
-    return near_hubs.unionByName(compare(pairs))
+    return near_hubs.unionByName(compare(different(pairs)))
 
 
 def dedup_lines(

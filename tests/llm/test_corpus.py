@@ -184,6 +184,22 @@ def test_the_keys_of_a_line_are_stored_once(docs, monkeypatch):
     assert sum("keys" in columns for columns in stored) == 1
 
 
+def test_bits_of_a_line_rule_out_far_lines_only(spark):
+    """Made-up lines, each with a copy that has up to a fifth of its words changed or left out."""
+    lines = []
+    for seed, n in enumerate([6, 12, 30, 60, 90] * 6):
+        words_of = sentence(n, 5000 + seed).split()
+        drop = seed % 2
+        lines += [words_of, [w if i % 5 != 2 else f"changed{seed}x{i}" for i, w in enumerate(words_of) if not (drop and i % 5 == 2)]]
+    rows = spark.createDataFrame([(i, i, " ".join(line)) for i, line in enumerate(lines)], "_row long, _id long, _text string")
+    found = line_dedup.line_table(rows, 5, 80).withColumn("size", F.length("code"))
+    pairs = found.alias("a").join(found.alias("b"), F.expr("a._id < b._id and 100 * least(a.size, b.size) >= 80 * greatest(a.size, b.size)"))
+    judged = pairs.select(
+        line_dedup.similar(F.col("a.code"), F.col("b.code"), 80).alias("near"), line_dedup.maybe_similar("a.", "b.", 80).alias("maybe"))
+    n = Counter((r.near, r.maybe) for r in judged.collect())
+    assert n[True, False] == 0 and n[True, True] == 30 and n[False, False] > 4 * n[False, True]
+
+
 def word_edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
