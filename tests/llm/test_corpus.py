@@ -184,6 +184,24 @@ def test_the_keys_of_a_line_are_stored_once(docs, monkeypatch):
     assert sum("keys" in columns for columns in stored) == 1
 
 
+def test_only_the_dropped_lines_stay_stored(spark, docs):
+    folder = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+    before = set(os.listdir(folder))
+    left = dedup_lines(docs)
+    assert [name.split("-")[0] for name in set(os.listdir(folder)) - before] == ["dropped_lines"]
+    assert left.count() == len(ROWS)
+
+
+def test_lines_do_not_meet_by_a_phrase_that_many_hold(spark, monkeypatch):
+    """Made-up lines that have nothing in common but a phrase of rare words."""
+    monkeypatch.setattr(line_dedup, "SAMPLE", 1.0)
+    phrase = sentence(8, 7000)
+    lines = [f"{sentence(20, 7100 + i)} {phrase} {sentence(20, 7300 + i)}" for i in range(60)]
+    rows = spark.createDataFrame([(i, i, line) for i, line in enumerate(lines)], "_row long, _id long, _text string")
+    keys = Counter(key for r in line_dedup.line_table(rows, 5, 80).collect() for key in r.keys)
+    assert len(keys) > 500 and max(keys.values()) < 20
+
+
 def test_bits_of_a_line_rule_out_far_lines_only(spark):
     """Made-up lines, each with a copy that has up to a fifth of its words changed or left out."""
     lines = []
